@@ -14,13 +14,14 @@ inputs is reproducible.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import as_timestamp
-from .plans import bronze, gold, silver
+from .plans import arrivals, attendance, bronze, gifts, gold, ingest, silver
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
 from .sources.lake import read_table
 
@@ -183,3 +184,103 @@ def fact_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_weather_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     slots, _, locations = forecast_frames(spark, source_dir)
     return gold.daily_weather_distinct(slots, locations)
+
+
+# ------------------------------------------------------------------ reports
+
+
+def _hourly(spark, source_dir) -> DataFrame:
+    return gold.fact_hourly_arrivals(silver_guests_frame(spark, source_dir))
+
+
+def cumulative_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.cumulative_arrivals(_hourly(spark, source_dir))
+
+
+def peak_arrival_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.peak_arrival_hour(_hourly(spark, source_dir))
+
+
+def hourly_arrivals_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.hourly_arrivals_filled(_hourly(spark, source_dir))
+
+
+def late_checkins(spark: SparkSession, source_dir: str, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    return arrivals.late_checkins(_guests(spark, source_dir), lag)
+
+
+def approx_distinct_guests_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.approx_distinct_guests_daily(silver_guests_frame(spark, source_dir))
+
+
+def gifts_by_hour_side(spark: SparkSession, source_dir: str) -> DataFrame:
+    sides = read_input(spark, source_dir, SIDES)
+    return gifts.gifts_by_hour_side(silver_guests_frame(spark, source_dir), sides)
+
+
+def gift_amount_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gifts.gift_amount_bands(silver_guests_frame(spark, source_dir))
+
+
+def top_gifts_per_day(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return gifts.top_gifts_per_day(_guests(spark, source_dir), k)
+
+
+def approx_gift_quantiles_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gifts.approx_gift_quantiles_daily(silver_guests_frame(spark, source_dir))
+
+
+def guests_by_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gifts.guests_by_address(silver_guests_frame(spark, source_dir))
+
+
+def absent_invitations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendance.absent_invitations(_invitations(spark, source_dir), silver_guests_frame(spark, source_dir))
+
+
+def walk_in_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendance.walk_in_checkins(_guests(spark, source_dir), silver_invitations_frame(spark, source_dir))
+
+
+def invitation_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendance.invitation_usage(*sheets_frames(spark, source_dir))
+
+
+def duplicate_invitation_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendance.duplicate_invitation_codes(_invitations(spark, source_dir))
+
+
+def repeat_guest_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendance.repeat_guest_checkins(_guests(spark, source_dir))
+
+
+def attendance_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendance.attendance_by_gender(*sheets_frames(spark, source_dir))
+
+
+def attendance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attendance.attendance_summary(*sheets_frames(spark, source_dir))
+
+
+def dedup_landed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.dedup_landed_rows(_guests(spark, source_dir))
+
+
+def _sheets(spark, source_dir) -> dict[str, DataFrame]:
+    return {"guests": _guests(spark, source_dir), "invitations": _invitations(spark, source_dir)}
+
+
+def ingest_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_marks(_sheets(spark, source_dir))
+
+
+def replayed_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.replayed_sheet_rows(_sheets(spark, source_dir))
+
+
+def checkin_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.checkin_quality_report(_guests(spark, source_dir))
+
+
+def quarantine_bad_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.quarantine_bad_checkins(_guests(spark, source_dir))
