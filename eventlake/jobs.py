@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import as_timestamp
-from .plans import arrivals, attendance, bronze, gifts, gold, ingest, silver
+from .plans import arrivals, attendance, bronze, dashboard, gifts, gold, ingest, silver, weather
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
 from .sources.lake import read_table
 
@@ -284,3 +284,42 @@ def checkin_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_bad_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.quarantine_bad_checkins(_guests(spark, source_dir))
+
+
+def latest_forecast_per_slot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.latest_forecast_per_slot(_payloads(spark, source_dir))
+
+
+def forecast_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.forecast_revisions(_payloads(spark, source_dir))
+
+
+def daily_weather_by_village(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.daily_weather_by_village(_payloads(spark, source_dir))
+
+
+def quarantine_bad_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.quarantine_bad_payloads(_payloads(spark, source_dir))
+
+
+def weather_condition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, readings, _ = forecast_frames(spark, source_dir)
+    return weather.weather_condition_counts(readings)
+
+
+def forecast_fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.forecast_fetch_health(read_input(spark, source_dir, RESPONSES), read_input(spark, source_dir, AREAS))
+
+
+def daily_dashboard(spark: SparkSession, source_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+    inv, guests = sheets_frames(spark, source_dir, as_of)
+    sides = read_input(spark, source_dir, SIDES)
+    _, readings, locations = forecast_frames(spark, source_dir)
+    return dashboard.daily_dashboard(
+        spark,
+        gold.fact_attendance(inv, guests),
+        gold.fact_gifts(guests, sides),
+        gold.fact_daily_weather(readings, locations),
+        start,
+        end,
+    )

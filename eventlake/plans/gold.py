@@ -145,16 +145,19 @@ def fact_gifts(guests: DataFrame, sides: DataFrame) -> DataFrame:
     return with_side_kind(dated, sides).groupBy("date_key").agg(*gift_aggregates())
 
 
-def daily_reading_summary(readings: DataFrame, date_col, dominant: str = "frequency") -> DataFrame:
-    """Per day: temperature range and rounded means, and the condition.
-
-    One pass: readings are counted per (day, condition) with partial sums,
-    then rolled up to the day.  Sums are exact decimals, so the rounded mean
-    does not depend on the order in which partial sums are combined.  ``dominant='frequency'`` takes the most
-    frequent condition (ties to the smallest, NULL last); ``'greatest'`` the
-    greatest condition string."""
+def daily_reading_summary(
+    readings: DataFrame, date_col, dominant: str = "frequency", keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per day (and ``keys``): temperature range and rounded means, and the
+    condition.
+
+    One pass: readings are counted per (keys, day, condition) with partial
+    sums, then rolled up to the day.  Sums are exact decimals, so the rounded
+    mean does not depend on the order in which partial sums are combined.
+    ``dominant='frequency'`` takes the most frequent condition (ties to the
+    smallest, NULL last); ``'greatest'`` the greatest condition string."""
     t, h = F.col("temperature"), F.col("humidity")
-    per_cond = readings.groupBy(date_col.alias("date_key"), F.col("weather_desc")).agg(
+    per_cond = readings.groupBy(*keys, date_col.alias("date_key"), F.col("weather_desc")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(t).alias("min_t"),
         F.max(t).alias("max_t"),
@@ -167,7 +170,7 @@ def daily_reading_summary(readings: DataFrame, date_col, dominant: str = "freque
         cond = F.min_by(F.col("weather_desc"), frequency_order(F.col("n"), F.col("weather_desc")))
     else:
         cond = F.max(F.col("weather_desc"))
-    return per_cond.groupBy("date_key").agg(
+    return per_cond.groupBy(*keys, "date_key").agg(
         F.min("min_t").alias("min_temperature"),
         F.max("max_t").alias("max_temperature"),
         round_half_up(F.sum("sum_t") / F.sum("cnt_t")).cast("double").alias("avg_temperature"),
