@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import as_timestamp
-from .plans import arrivals, attendance, bronze, dashboard, gifts, gold, ingest, silver, weather
+from .plans import arrivals, attendance, bronze, dashboard, gifts, gold, ingest, refresh, silver, weather
+from .sources import catalog, landing
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
-from .sources.lake import read_table
+from .sources.lake import read_table, scratch_folder
 
 GUESTS = "guest_checkins"
 INVITATIONS = "invitation_list"
@@ -323,3 +324,86 @@ def daily_dashboard(spark: SparkSession, source_dir: str, as_of=None, start=None
         start,
         end,
     )
+
+
+# ------------------------------------------------------------- lake and catalog
+
+
+def pinned_as_of(as_of, *landed: DataFrame):
+    """``as_of`` as given, or the newest landing evaluated once, so that every
+    table of one run carries the same instant."""
+    if as_of is not None:
+        return as_of
+    value = reduce(DataFrame.unionAll, [df.select("landed_at") for df in landed]).agg(F.max("landed_at")).first()[0]
+    return value.isoformat(sep=" ") if value is not None else None
+
+
+def refresh_lake(
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    as_of=None,
+    calendar: tuple[str, str] = gold.DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Rebuild and store every layer table under ``lake_root`` (default: a new
+    folder below the session's checkpoint folder); returns row counts."""
+    lake_root = lake_root or scratch_folder(spark, "lake")
+    raw_g, raw_i, raw_p = _guests(spark, source_dir), _invitations(spark, source_dir), _payloads(spark, source_dir)
+    stamp = pinned_as_of(as_of, raw_g, raw_i, raw_p)
+    sides = read_input(spark, source_dir, SIDES)
+    return refresh.refresh_lake(spark, lake_root, raw_g, raw_i, raw_p, sides, stamp, calendar)
+
+
+def declare_lake_tables(spark: SparkSession, lake_root: str, schema_prefix: str = "lake_") -> DataFrame:
+    """Declare every stored table of ``lake_root`` in the catalog, typed by
+    the stored files, one schema per layer."""
+    declared = []
+    for t in refresh.LAKE_TABLES:
+        path = refresh.stored_path(lake_root, t.name)
+        declared.append((t.layer, t.name, path, spark.read.parquet(path).schema))
+    return catalog.declare_layer_tables(spark, declared, schema_prefix)
+
+
+def declare_layer_tables(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Refresh a lake, declare its tables and count each through the catalog."""
+    lake_root = lake_root or scratch_folder(spark, "lake")
+    refresh_lake(spark, source_dir, lake_root)
+    declare_lake_tables(spark, lake_root)
+    counts = [
+        spark.table(f"lake_{t.layer}.{t.name}").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(f"lake_{t.layer}").alias("schema_name"), F.lit(t.name).alias("table_name"), "row_count")
+        for t in refresh.LAKE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+# Inspection query over the declared tables: per day, attendance next to the
+# gift totals and the day's share of all gift money.
+LAYER_OVERVIEW_SQL = """
+WITH daily AS (
+  SELECT a.date_key, a.invited, a.attended, a.absent, a.walk_ins, g.total_gifts, g.total_amount
+  FROM lake_gold.fact_attendance a LEFT JOIN lake_gold.fact_gifts g ON a.date_key = g.date_key
+)
+SELECT date_key, invited, attended, absent, walk_ins, total_gifts, total_amount,
+       total_amount / (SELECT sum(total_amount) FROM lake_gold.fact_gifts) AS share_of_gift_money
+FROM daily
+WHERE date_key IN (SELECT date_key FROM lake_gold.fact_hourly_arrivals)
+"""
+
+
+def query_layer_tables(
+    spark: SparkSession, source_dir: str, sql: str = LAYER_OVERVIEW_SQL, lake_root: str | None = None
+) -> DataFrame:
+    """Refresh a lake, declare its tables and run ``sql`` over them."""
+    lake_root = lake_root or scratch_folder(spark, "lake")
+    refresh_lake(spark, source_dir, lake_root)
+    declare_lake_tables(spark, lake_root)
+    return catalog.query_tables(spark, sql)
+
+
+def land_forecast_responses(spark: SparkSession, source_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Land every response body that is one valid JSON object in ``raw_dir``
+    (default: a new folder below the checkpoint folder) as JSON Lines."""
+    raw_dir = raw_dir or scratch_folder(spark, "raw-forecast")
+    responses = read_input(spark, source_dir, RESPONSES)
+    return landing.land_payloads(responses, "body", raw_dir, keep=("response_id", "fetched_at", "area_code"))
