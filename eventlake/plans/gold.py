@@ -72,23 +72,24 @@ def dim_observed_dates(guests: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------- facts
 
 
-def fact_attendance(invitations: DataFrame, guests: DataFrame) -> DataFrame:
-    """Invited, attended, absent and walk-in counts per day.
-
-    Semantics are those of a full outer join of invitations and check-ins on
-    the invitation code, counted over joined rows (a code issued i times and
-    used c times gives i*c rows).  The join is never materialised: each side
-    is first aggregated per code (check-ins also per arrival date) with a
-    map-side partial aggregate, and the pair counts are products of the
-    per-code counts.  The hot codes (blank, shared family code) therefore
-    reach the join as a handful of rows, and no pair is ever emitted.
-    """
-    chk = guests.groupBy(
+def checkin_code_counts(guests: DataFrame) -> DataFrame:
+    """Check-ins per (invitation code, arrival date): rows ``c`` and rows
+    with a guest code ``a``."""
+    return guests.groupBy(
         F.col("invitation_code").alias("chk_code"), F.to_date("arrived_at").alias("arrival_date")
     ).agg(F.count(F.lit(1)).alias("c"), F.count("guest_code").alias("a"))
-    inv = invitations.groupBy(F.col("invitation_code").alias("inv_code")).agg(
+
+
+def invitation_code_counts(invitations: DataFrame) -> DataFrame:
+    """Invitations per code ``i`` with the run date they are stamped with."""
+    return invitations.groupBy(F.col("invitation_code").alias("inv_code")).agg(
         F.count(F.lit(1)).alias("i"), F.max(F.to_date("created_at")).alias("run_date")
     )
+
+
+def attendance_from_counts(chk: DataFrame, inv: DataFrame) -> DataFrame:
+    """Daily attendance from per-code counts of both sides (see
+    ``fact_attendance``)."""
     j = chk.join(inv, F.col("chk_code") == F.col("inv_code"), "full")
     has_chk, has_inv = F.col("c").isNotNull(), F.col("i").isNotNull()
     both = has_chk & has_inv
@@ -106,6 +107,20 @@ def fact_attendance(invitations: DataFrame, guests: DataFrame) -> DataFrame:
     )
 
 
+def fact_attendance(invitations: DataFrame, guests: DataFrame) -> DataFrame:
+    """Invited, attended, absent and walk-in counts per day.
+
+    Semantics are those of a full outer join of invitations and check-ins on
+    the invitation code, counted over joined rows (a code issued i times and
+    used c times gives i*c rows).  The join is never materialised: each side
+    is first aggregated per code (check-ins also per arrival date) with a
+    map-side partial aggregate, and the pair counts are products of the
+    per-code counts.  The hot codes (blank, shared family code) therefore
+    reach the join as a handful of rows, and no pair is ever emitted.
+    """
+    return attendance_from_counts(checkin_code_counts(guests), invitation_code_counts(invitations))
+
+
 def fact_hourly_arrivals(guests: DataFrame) -> DataFrame:
     """Non-NULL guest codes per arrival date and hour; empty hours absent."""
     return (
