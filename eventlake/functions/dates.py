@@ -39,7 +39,8 @@ def weekend_flag(c: Column) -> Column:
     return F.when(F.dayofweek(c).isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
 
 
-def _as_date(value) -> Column:
+def as_date(value) -> Column:
+    """A date given as text, date, datetime or Column."""
     if isinstance(value, Column):
         return F.to_date(value)
     if isinstance(value, (dt.date, dt.datetime)):
@@ -54,5 +55,5 @@ def date_series(spark: SparkSession, start, end, name: str = "date_key") -> Data
     subqueries.  The range is generated by ``sequence`` on the executors.
     """
     return spark.range(1).select(
-        F.explode(F.sequence(_as_date(start), _as_date(end), F.expr("INTERVAL 1 DAY"))).alias(name)
+        F.explode(F.sequence(as_date(start), as_date(end), F.expr("INTERVAL 1 DAY"))).alias(name)
     )

@@ -24,8 +24,12 @@ ISO_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):(
 def lenient_int(c: Column) -> Column:
     """Text to int: outer spaces dropped, the integer part of
     '[+-]digits[.digits]' kept ('50.000' -> 50, '12.9' -> 12), NULL for any
-    other text and outside the 32-bit range."""
-    return F.regexp_extract(F.trim(c), INT_TEXT, 1).try_cast("int")
+    other text and outside the 32-bit range.
+
+    One regex test, then the text before the '.' is cast: cheaper than
+    extracting a regex group."""
+    text = F.trim(c)
+    return F.when(text.rlike(INT_TEXT), F.substring_index(text, ".", 1)).try_cast("int")
 
 
 def lenient_double(c: Column) -> Column:
@@ -33,11 +37,12 @@ def lenient_double(c: Column) -> Column:
     return c.try_cast("double")
 
 
-def _timestamp_from_parts(text: Column, pattern: str, order: tuple[int, ...]) -> Column:
-    part = [F.regexp_extract(text, pattern, i).cast("int") for i in order]
-    year, month, day, hour, minute, second = part
-    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(text.rlike(pattern) & (year >= 1), stamp)
+def _timestamp(text: Column, pattern: str, year, month, day, hour, minute, second) -> Column:
+    """Once ``text`` matches ``pattern`` (one regex test), its parts sit at
+    known places and are cut out with plain substring functions."""
+    parts = [p.cast("int") for p in (year, month, day, hour, minute, second)]
+    stamp = F.try_make_timestamp_ntz(*parts)
+    return F.when(text.rlike(pattern) & (parts[0] >= 1), stamp)
 
 
 def parse_dayfirst_timestamp(c: Column) -> Column:
@@ -46,15 +51,26 @@ def parse_dayfirst_timestamp(c: Column) -> Column:
     One-digit days or months, missing seconds, surrounding text and impossible
     dates ('30/02/2026') give NULL.
     """
-    return _timestamp_from_parts(c, DAY_FIRST_TEXT, (3, 2, 1, 4, 5, 6))
+    clock = F.substring(c, 12, 8)
+    return _timestamp(
+        c, DAY_FIRST_TEXT,
+        F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2),
+        F.substring_index(clock, ":", 1),
+        F.substring_index(F.substring_index(clock, ":", 2), ":", -1),
+        F.substring_index(clock, ":", -1),
+    )
 
 
 def parse_iso_timestamp(c: Column) -> Column:
     """Read forecast time text: every 'T' becomes a space and every 'Z' is
     removed (the zone marker is dropped, not applied), then the text is read
     as 'yyyy-MM-dd HH:mm:ss'."""
-    cleaned = F.replace(F.replace(c, F.lit("T"), F.lit(" ")), F.lit("Z"), F.lit(""))
-    return _timestamp_from_parts(cleaned, ISO_TEXT, (1, 2, 3, 4, 5, 6))
+    t = F.translate(c, "TZ", " ")
+    return _timestamp(
+        t, ISO_TEXT,
+        F.substring(t, 1, 4), F.substring(t, 6, 2), F.substring(t, 9, 2),
+        F.substring(t, 12, 2), F.substring(t, 15, 2), F.substring(t, 18, 2),
+    )
 
 
 def parse_local_timestamp(c: Column) -> Column:

@@ -24,7 +24,7 @@ from .operators import as_timestamp
 from .plans import arrivals, attendance, bronze, dashboard, gifts, gold, ingest, refresh, silver, weather
 from .sources import catalog, landing
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
-from .sources.lake import read_table, scratch_folder
+from .sources.lake import read_table, scratch_folder, spread_narrow
 
 GUESTS = "guest_checkins"
 INVITATIONS = "invitation_list"
@@ -65,7 +65,7 @@ def _invitations(spark, source_dir):
 
 
 def _payloads(spark, source_dir):
-    return read_input(spark, source_dir, PAYLOADS)
+    return spread_narrow(read_input(spark, source_dir, PAYLOADS))
 
 
 def silver_guests_frame(spark, source_dir, as_of=None) -> DataFrame:
@@ -111,8 +111,7 @@ def silver_weather(spark: SparkSession, source_dir: str, as_of=None) -> DataFram
 
 def silver_locations(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     raw = _payloads(spark, source_dir)
-    stamp = resolve_as_of(as_of, raw)
-    return silver.silver_locations(bronze.bronze_forecast(raw, stamp), stamp)
+    return silver.silver_locations_from_documents(raw, resolve_as_of(as_of, raw))
 
 
 def clean_guests_words(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +173,7 @@ def forecast_frames(spark, source_dir, as_of=None) -> tuple[DataFrame, DataFrame
     raw = _payloads(spark, source_dir)
     stamp = resolve_as_of(as_of, raw)
     slots = bronze.bronze_forecast(raw, stamp)
-    return slots, silver.silver_weather(slots, stamp), silver.silver_locations(slots, stamp)
+    return slots, silver.silver_weather(slots, stamp), silver.silver_locations_from_documents(raw, stamp)
 
 
 def fact_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:

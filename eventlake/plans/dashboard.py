@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import date_series, weekend_flag
+from ..functions.dates import as_date
 from . import sqltext as q
 from .gold import fact_attendance_sql, FACT_DAILY_WEATHER_SQL, FACT_GIFTS_SQL, FACT_HOURLY_ARRIVALS_SQL
 
@@ -27,14 +28,18 @@ def daily_dashboard(
     is the count of non-NULL guest codes among dated check-ins -- the gift
     fact's ``total_gifts`` -- so it is taken from there instead of a second
     pass over the check-ins.  All inputs are at day grain, so every join here
-    is between small frames.
+    is between small frames.  The default date range comes from the same
+    attendance plan that is joined, so its shuffle is computed once and
+    reused rather than re-run in a subquery.
     """
     dated = attendance.where(F.col("date_key").isNotNull())
     if start is None or end is None:
-        bounds = dated.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
-        start = bounds.select("lo").scalar() if start is None else start
-        end = bounds.select("hi").scalar() if end is None else end
-    days = date_series(spark, start, end)
+        span = dated.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
+        lo = F.col("lo") if start is None else as_date(start)
+        hi = F.col("hi") if end is None else as_date(end)
+        days = span.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("date_key"))
+    else:
+        days = date_series(spark, start, end)
     days = days.select("date_key", F.date_format("date_key", "EEEE").alias("day_name"), weekend_flag(F.col("date_key")).alias("weekend_flag"))
     g = gifts.select("date_key", F.col("total_gifts").alias("arrivals"), "total_gifts", "total_amount")
     w = daily_weather.groupBy("date_key").agg(

@@ -7,6 +7,7 @@ every layer and no table is read while it is being replaced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,7 @@ def refresh_lake(
     sides: DataFrame,
     as_of,
     calendar: tuple[str, str] = gold.DEFAULT_CALENDAR,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Build and store all sixteen layer tables under ``lake_root``.
 
@@ -82,27 +84,35 @@ def refresh_lake(
         overwrite_parquet(out, path)
         return read_parquet(spark, path)
 
-    # Bronze: straight from the raw inputs.
-    b_guests = store("bronze_guests", bronze.bronze_guests(guests_raw))
-    b_invitations = store("bronze_invitations", bronze.bronze_invitations(invitations_raw))
-    b_forecast = store("bronze_forecast", bronze.bronze_forecast(documents_raw, stamp))
-
-    # Silver: from stored bronze.
-    s_guests = store("silver_guests", silver.silver_guests(b_guests, stamp))
-    s_invitations = store("silver_invitations", silver.silver_invitations(b_invitations, stamp))
-    s_weather = store("silver_weather", silver.silver_weather(b_forecast, stamp))
-    s_locations = store("silver_locations", silver.silver_locations(b_forecast, stamp))
-
-    # Gold: from stored silver.
-    store("dim_guest", gold.dim_guest(s_guests))
-    store("dim_invitation", gold.dim_invitation(s_invitations))
-    store("dim_weather", gold.dim_weather(s_weather))
-    store("dim_location", gold.dim_location(s_locations))
-    store("dim_calendar", gold.dim_calendar(spark, *calendar))
-    store("fact_attendance", gold.fact_attendance(s_invitations, s_guests))
-    store("fact_hourly_arrivals", gold.fact_hourly_arrivals(s_guests))
-    store("fact_gifts", gold.fact_gifts(s_guests, sides))
-    store("fact_daily_weather", gold.fact_daily_weather(s_weather, s_locations))
+    def layer(builders: dict) -> dict[str, DataFrame]:
+        """Store one layer's tables; they read only earlier layers, so their
+        jobs run side by side and share the cluster."""
+        with ThreadPoolExecutor(max_workers=min(len(builders), parallel_writes)) as pool:
+            futures = {name: pool.submit(store, name, build()) for name, build in builders.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    b = layer({
+        "bronze_guests": lambda: bronze.bronze_guests(guests_raw),
+        "bronze_invitations": lambda: bronze.bronze_invitations(invitations_raw),
+        "bronze_forecast": lambda: bronze.bronze_forecast(documents_raw, stamp),
+    })
+    s = layer({
+        "silver_guests": lambda: silver.silver_guests(b["bronze_guests"], stamp),
+        "silver_invitations": lambda: silver.silver_invitations(b["bronze_invitations"], stamp),
+        "silver_weather": lambda: silver.silver_weather(b["bronze_forecast"], stamp),
+        "silver_locations": lambda: silver.silver_locations(b["bronze_forecast"], stamp),
+    })
+    layer({
+        "dim_guest": lambda: gold.dim_guest(s["silver_guests"]),
+        "dim_invitation": lambda: gold.dim_invitation(s["silver_invitations"]),
+        "dim_weather": lambda: gold.dim_weather(s["silver_weather"]),
+        "dim_location": lambda: gold.dim_location(s["silver_locations"]),
+        "dim_calendar": lambda: gold.dim_calendar(spark, *calendar),
+        "fact_attendance": lambda: gold.fact_attendance(s["silver_invitations"], s["silver_guests"]),
+        "fact_hourly_arrivals": lambda: gold.fact_hourly_arrivals(s["silver_guests"]),
+        "fact_gifts": lambda: gold.fact_gifts(s["silver_guests"], sides),
+        "fact_daily_weather": lambda: gold.fact_daily_weather(s["silver_weather"], s["silver_locations"]),
+    })
 
     return stored_row_counts(spark, lake_root)
 

@@ -119,6 +119,25 @@ def silver_locations(bronze: DataFrame, as_of) -> DataFrame:
     return audit_columns(place_columns(bronze).distinct(), ["created_at", "updated_at"], as_of)
 
 
+def has_slots(data) -> F.Column:
+    """True when a document's ``data`` holds at least one time slot (so its
+    bronze rows, and with them its place, exist)."""
+    return F.coalesce(
+        F.exists(data, lambda e: F.coalesce(F.exists(e["cuaca"], lambda day: F.size(day) > 0), F.lit(False))),
+        F.lit(False),
+    )
+
+
+def silver_locations_from_documents(documents: DataFrame, as_of) -> DataFrame:
+    """``silver_locations`` computed per document instead of per slot row.
+
+    Every slot row of a document repeats the document's location, so the
+    distinct places are those of the documents that have at least one slot;
+    this skips unnesting the documents."""
+    located = documents.where(has_slots(F.col("data"))).select("lokasi.*")
+    return audit_columns(place_columns(located).distinct(), ["created_at", "updated_at"], as_of)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 

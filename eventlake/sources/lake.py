@@ -33,6 +33,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A small table stored as one large row group is read by a single task,
+    and everything up to the first shuffle (here: unnesting each forecast
+    document into dozens of slots) runs on one core.  When the scan already
+    has at least as many splits as cores -- always the case for a large
+    table -- the frame is returned unchanged, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A layer table.  With ``schema`` an empty folder reads as an empty table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
