@@ -25,13 +25,15 @@ def external_table(
     fmt: str = "parquet",
     columns: StructType | None = None,
     replace: bool = True,
+    schema_location: str | None = None,
 ) -> str:
     """Create the schema if needed, then declare ``schema.table`` over the
     files at ``path``.  Columns are matched by name on read, so a file's column
     order does not matter.  Dropping the table leaves the files.  Returns the
     qualified name."""
     qualified = f"{_quote(schema_name)}.{_quote(table)}"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema_name)}")
+    where = f" LOCATION '{schema_location}'" if schema_location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema_name)}{where}")
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     cols = f"({_ddl_columns(columns)})" if columns is not None else ""
@@ -49,11 +51,15 @@ def declare_layer_tables(
     schema_prefix: str = "",
 ) -> DataFrame:
     """Declare typed external tables: ``tables`` yields (layer, table, path,
-    columns).  Each layer becomes a schema ``<prefix><layer>``.  Returns the
-    declared tables (schema, table, location, columns) as a DataFrame."""
+    columns).  Each layer becomes a schema ``<prefix><layer>`` located in the
+    layer's folder.  Returns the declared tables (schema, table, location,
+    column count) as a DataFrame."""
     rows = []
     for layer, table, path, columns in tables:
-        name = external_table(spark, f"{schema_prefix}{layer}", table, path, "parquet", columns)
+        layer_folder = path.rstrip("/").rsplit("/", 1)[0]
+        name = external_table(
+            spark, f"{schema_prefix}{layer}", table, path, "parquet", columns, schema_location=layer_folder
+        )
         rows.append((f"{schema_prefix}{layer}", table, name, path, len(columns.fields)))
     return spark.createDataFrame(
         rows, "schema_name string, table_name string, qualified_name string, location string, column_count int"
