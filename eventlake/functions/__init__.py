@@ -8,8 +8,9 @@ from .parse import (
     parse_dayfirst_timestamp,
     parse_iso_timestamp,
     parse_local_timestamp,
+    round_half_up,
 )
-from .text import is_blank, is_padded, normalize_text, title_case, title_case_words, trim_text
+from .text import first_non_null, is_blank, is_padded, normalize_text, title_case, title_case_words, trim_text
 
 __all__ = [
     "date_hour",
@@ -17,6 +18,7 @@ __all__ = [
     "date_parts",
     "date_series",
     "digest_key",
+    "first_non_null",
     "is_blank",
     "is_padded",
     "lenient_double",
@@ -25,6 +27,7 @@ __all__ = [
     "parse_dayfirst_timestamp",
     "parse_iso_timestamp",
     "parse_local_timestamp",
+    "round_half_up",
     "surrogate_key",
     "title_case",
     "title_case_words",

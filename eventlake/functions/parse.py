@@ -32,6 +32,11 @@ def lenient_int(c: Column) -> Column:
     return F.when(text.rlike(INT_TEXT), F.substring_index(text, ".", 1)).try_cast("int")
 
 
+def round_half_up(c: Column, scale: int = 2) -> Column:
+    """Half-up rounding to ``scale`` places (1.005 -> 1.01)."""
+    return F.round(c, scale)
+
+
 def lenient_double(c: Column) -> Column:
     """Text to double, NULL when unreadable."""
     return c.try_cast("double")
@@ -45,12 +50,16 @@ def _timestamp(text: Column, pattern: str, year, month, day, hour, minute, secon
     return F.when(text.rlike(pattern) & (parts[0] >= 1), stamp)
 
 
-def parse_dayfirst_timestamp(c: Column) -> Column:
+def parse_dayfirst_timestamp(c: Column, fmt: str | None = None) -> Column:
     """Read 'dd/MM/yyyy H:mm:ss' as a zone-less timestamp.
 
     One-digit days or months, missing seconds, surrounding text and impossible
-    dates ('30/02/2026') give NULL.
+    dates ('30/02/2026') give NULL.  A caller that wants to accept other
+    layouts (say 'd/M/yyyy H:mm:ss') passes ``fmt``; text that does not fit
+    it is NULL as well.
     """
+    if fmt is not None:
+        return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
     clock = F.substring(c, 12, 8)
     return _timestamp(
         c, DAY_FIRST_TEXT,

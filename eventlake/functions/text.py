@@ -56,3 +56,8 @@ def is_blank(c: Column) -> Column:
 def is_padded(c: Column) -> Column:
     """True for text that starts or ends with a U+0020 space."""
     return c.startswith(" ") | c.endswith(" ")
+
+
+def first_non_null(*cols: Column) -> Column:
+    """The first non-NULL value among ``cols``."""
+    return F.coalesce(*cols)

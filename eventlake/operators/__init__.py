@@ -18,6 +18,7 @@ from .relational import (
     audit_columns,
     filter_contains,
     filter_equals,
+    explode_nested,
     filter_not_null,
     flatten_struct,
     forecast_slots,
@@ -33,6 +34,7 @@ __all__ = [
     "conditional_count",
     "conditional_sum_expr",
     "distinct_rows",
+    "explode_nested",
     "dominant_value",
     "filter_contains",
     "filter_equals",

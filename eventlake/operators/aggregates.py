@@ -9,6 +9,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.parse import round_half_up
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -72,6 +74,3 @@ def dominant_value(df: DataFrame, keys: list[str], col: str, name: str | None =
     )
 
 
-def round_half_up(c: Column, scale: int = 2) -> Column:
-    """Half-up rounding of a mean to ``scale`` places (1.005 -> 1.01)."""
-    return F.round(c, scale)

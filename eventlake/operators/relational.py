@@ -60,6 +60,30 @@ def audit_columns(df: DataFrame, names: Iterable[str], as_of) -> DataFrame:
     return df.select("*", *[stamp.alias(n) for n in names])
 
 
+def explode_nested(
+    df: DataFrame,
+    levels: Iterable[tuple[str, str]],
+    keep: Iterable[str] = (),
+    with_position: bool = False,
+) -> DataFrame:
+    """Unnest arrays level by level: ``levels`` lists (array expression, name)
+    pairs, each array read from the previous level's element.  Parent columns
+    in ``keep`` repeat on every row.  A NULL or empty array contributes no
+    rows for itself only (an inner explode); a NULL element is kept as a row.
+    With ``with_position`` each level also yields ``<name>_pos``.
+    """
+    carried = list(keep)
+    out = df
+    for array, name in levels:
+        if with_position:
+            out = out.select(*carried, F.posexplode(array).alias(f"{name}_pos", name))
+            carried = carried + [f"{name}_pos"]
+        else:
+            out = out.select(*carried, F.explode(array).alias(name))
+        carried = carried + [name]
+    return out
+
+
 def forecast_slots(
     documents: DataFrame,
     keep: Iterable[str] = (),
@@ -73,20 +97,10 @@ def forecast_slots(
     With ``with_position`` the row carries ``slot_order``, a struct that sorts
     slots in document order.
     """
-    keep = list(keep)
-
-    def unnest(df: DataFrame, carried: list[str], array: str, name: str) -> DataFrame:
-        if with_position:
-            return df.select(*carried, F.posexplode(array).alias(f"{name}_pos", name))
-        return df.select(*carried, F.explode(array).alias(name))
-
-    carried = keep + ["lokasi"]
-    elements = unnest(documents, carried, "data", "element")
-    carried = carried + (["element_pos"] if with_position else [])
-    days = unnest(elements, carried, "element.cuaca", "day")
-    carried = carried + (["day_pos"] if with_position else [])
-    slots = unnest(days, carried, "day", "slot")
-    cols = [*keep, "lokasi", "slot"]
+    keep = [*keep, "lokasi"]
+    levels = [("data", "element"), ("element.cuaca", "day"), ("day", "slot")]
+    slots = explode_nested(documents, levels, keep, with_position)
+    cols = [*keep, "slot"]
     if with_position:
         cols.append(F.struct("element_pos", "day_pos", "slot_pos").alias("slot_order"))
     return slots.select(*cols)

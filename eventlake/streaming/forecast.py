@@ -11,40 +11,59 @@ from ..schemas import FORECAST_DOCUMENT
 from .checkins import AVAILABLE_NOW
 
 
-def bronze_forecast_incremental(
+def incremental_bronze(
     spark: SparkSession,
     raw_dir: str,
-    bronze_dir: str,
+    out_dir: str,
     checkpoint_dir: str,
+    schema: StructType,
+    transform,
     fmt: str = "json",
-    schema: StructType = FORECAST_DOCUMENT,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    name: str = "incremental_bronze",
 ):
-    """Move newly landed forecast documents from ``raw_dir`` into the bronze
-    forecast table at ``bronze_dir``, each document exactly once.
-
-    The file source remembers which files it has read and the Parquet sink
-    commits each batch in its own metadata log, both under
-    ``checkpoint_dir``: a restart resumes after the last committed batch and
-    a rerun with no new file adds nothing.  ``ingested_at`` is the start time
-    of the batch that moved the document.  Readers must read ``bronze_dir``
-    through Spark (which follows the sink's log), and nothing else may write
-    into it.
+    """Move newly landed raw files into a bronze table, each file once.
+
+    ``transform(stream, load_time)`` turns the raw stream into bronze rows;
+    ``load_time`` is the start time of the micro-batch.  The file source
+    remembers which files it has read and the Parquet sink commits each batch
+    in its own metadata log, both under ``checkpoint_dir``: a restart resumes
+    after the last committed batch and a rerun with no new file adds nothing.
+    Readers must read ``out_dir`` through Spark (which follows the sink's
+    log), and nothing else may write into it.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    documents = reader.load(raw_dir)
-    rows = bronze_forecast(documents, F.current_timestamp())
+    rows = transform(reader.load(raw_dir), F.current_timestamp())
     query = (
         rows.writeStream.format("parquet")
-        .option("path", bronze_dir)
+        .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .queryName("bronze_forecast_incremental")
+        .queryName(name)
         .start()
     )
     if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
         query.awaitTermination()
     return query
+
+
+def bronze_forecast_incremental(
+    spark: SparkSession,
+    raw_dir: str,
+    bronze_dir: str,
+    checkpoint_dir: str,
+    fmt: str = "json",
+    schema: StructType = FORECAST_DOCUMENT,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Move newly landed forecast documents from ``raw_dir`` into the bronze
+    forecast table at ``bronze_dir``, each document exactly once, with
+    ``ingested_at`` the start time of the batch that moved it."""
+    return incremental_bronze(
+        spark, raw_dir, bronze_dir, checkpoint_dir, schema, bronze_forecast, fmt, trigger,
+        max_files_per_trigger, "bronze_forecast_incremental",
+    )
