@@ -8,11 +8,11 @@ from .aggregates import (
     frequency_order,
     grouped_count,
     min_max,
-    round_half_up,
     row_count,
     sum_avg,
 )
-from .joins import anti_match, attach_key_set, join_top_ranked, reconcile, semi_match
+from ..functions.parse import round_half_up
+from .joins import anti_match, attach_key_set, flag_match, join_top_ranked, key_set, reconcile, semi_match
 from .relational import (
     as_timestamp,
     audit_columns,
@@ -39,11 +39,13 @@ __all__ = [
     "filter_contains",
     "filter_equals",
     "filter_not_null",
+    "flag_match",
     "flatten_struct",
     "forecast_slots",
     "frequency_order",
     "grouped_count",
     "join_top_ranked",
+    "key_set",
     "min_max",
     "project",
     "rank_by_frequency",

@@ -9,8 +9,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import round_half_up
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

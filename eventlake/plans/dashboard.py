@@ -11,6 +11,7 @@ from . import sqltext as q
 from .gold import fact_attendance_sql, FACT_DAILY_WEATHER_SQL, FACT_GIFTS_SQL, FACT_HOURLY_ARRIVALS_SQL
 
 COUNT_COLUMNS = ("invited", "attended", "absent", "walk_ins", "arrivals", "total_gifts")
+WEATHER_COLUMNS = ("min_temperature", "max_temperature", "dominant_weather")
 
 
 def daily_dashboard(
@@ -43,14 +44,14 @@ def daily_dashboard(
     days = days.select("date_key", F.date_format("date_key", "EEEE").alias("day_name"), weekend_flag(F.col("date_key")).alias("weekend_flag"))
     g = gifts.select("date_key", F.col("total_gifts").alias("arrivals"), "total_gifts", "total_amount")
     w = daily_weather.groupBy("date_key").agg(
-        F.min_by(F.struct("min_temperature", "max_temperature", "dominant_weather"), F.col("location_id")).alias("w")
+        F.min_by(F.struct(*WEATHER_COLUMNS), F.col("location_id")).alias("w")
     ).select("date_key", "w.*")
     out = days.join(dated, "date_key", "left").join(g, "date_key", "left").join(w, "date_key", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "date_key", "day_name", "weekend_flag",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in ("invited", "attended", "absent", "walk_ins", "arrivals", "total_gifts")],
-        "total_amount", "min_temperature", "max_temperature", "dominant_weather",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in COUNT_COLUMNS],
+        "total_amount", *WEATHER_COLUMNS,
     )
 
 

@@ -27,9 +27,6 @@ from ..operators import audit_columns
 from . import sqltext as q
 from .bronze import BRONZE_FORECAST_SQL, FORECAST_SLOTS_SQL
 
-GUEST_COLUMNS = ("invitation_code", "guest_code", "arrived_at", "name", "address", "amount", "side")
-
-
 def clean_guest_columns(bronze: DataFrame, title=title_case, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed guest columns; ``title`` chooses the name/address capitalisation."""
     return bronze.select(

@@ -141,7 +141,8 @@ def stream_dedup_checkins(
     already emitted by earlier batches (the deduplicated table is the set of
     seen rows) and writes the rest to its own ``epoch=<batch id>`` folder.  A
     batch replayed after a failure rewrites only its own folder, so nothing
-    is emitted twice."""
+    is emitted twice; it reads only the folders of earlier batches (partition
+    pruning), never the one it replaces."""
     stream = read_landed(spark, landed_dir, LANDED_GUEST_RECORD, max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -150,7 +151,6 @@ def stream_dedup_checkins(
         if emitted is not None:
             seen = emitted.where(F.col("epoch") < F.lit(epoch_id)).select("sheet_row")
             first = first.join(seen, "sheet_row", "left_anti")
-        first = first.checkpoint(eager=True)
         first.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id}")
 
     return _run(stream, "append", write, checkpoint_dir, trigger, "stream_dedup_checkins")
