@@ -2,7 +2,8 @@
 
 Every table is stored before the tables that read it are built, and each
 later layer reads the stored files of the one before, so lineage is cut at
-every layer and no table is read while it is being replaced.
+every layer and no table is read while it is being replaced: a table's plan
+only ever reads the folders of earlier layers.
 """
 
 from __future__ import annotations

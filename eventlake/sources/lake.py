@@ -76,20 +76,17 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    prefix = path.rstrip("/") + "/"
-    return any(f.startswith(prefix) or f.replace("file://", "", 1).startswith(prefix.replace("file://", "", 1))
-               for f in df.inputFiles())
-
-
-def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def overwrite_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, reads_target: bool = False
+) -> None:
     """Replace a whole table.
 
-    If the plan itself reads the folder being replaced, its result is first
-    materialised with a reliable ``checkpoint`` (in the shared checkpoint
-    folder), so the table is never read while it is rewritten.
+    A plan that reads the folder it replaces (``reads_target``) is first
+    materialised with a reliable ``checkpoint`` in the shared checkpoint
+    folder, so the table is never read while it is being rewritten and a
+    lost executor can still recompute from the checkpoint.
     """
-    if _reads_from(df, path):
+    if reads_target:
         df = df.checkpoint(eager=True)
     writer = df.write.mode("overwrite")
     if partition_by:
