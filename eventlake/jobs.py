@@ -406,3 +406,12 @@ def land_forecast_responses(spark: SparkSession, source_dir: str, raw_dir: str |
     raw_dir = raw_dir or scratch_folder(spark, "raw-forecast")
     responses = read_input(spark, source_dir, RESPONSES)
     return landing.land_payloads(responses, "body", raw_dir, keep=("response_id", "fetched_at", "area_code"))
+
+
+def gift_side_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    sides = read_input(spark, source_dir, SIDES)
+    return gifts.gift_side_share_daily(silver_guests_frame(spark, source_dir), sides)
+
+
+def landing_delay_daily(spark: SparkSession, source_dir: str, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    return arrivals.landing_delay_daily(_guests(spark, source_dir), lag)

@@ -79,6 +79,23 @@ def approx_distinct_guests_daily(guests: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
+def landing_delay_daily(raw: DataFrame, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Per arrival day: check-ins with a readable arrival time, how many
+    reached the lake more than ``lag`` after the arrival, and the mean and
+    greatest delay in seconds -- how far behind the guest desk the lake runs.
+    Replayed records count each time they landed."""
+    arrived = parse_dayfirst_timestamp(F.col("created_at"))
+    rows = raw.select(arrived.alias("arrived_at"), "landed_at").where(F.col("arrived_at").isNotNull())
+    delay = F.timestamp_diff("SECOND", F.col("arrived_at"), F.col("landed_at"))
+    late = F.col("landed_at") > F.col("arrived_at") + F.make_dt_interval(secs=F.lit(int(lag.total_seconds())))
+    return rows.groupBy(F.to_date("arrived_at").alias("date_key")).agg(
+        F.count(F.lit(1)).alias("checkins"),
+        F.count_if(late).alias("late_checkins"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CUMULATIVE_ARRIVALS_SQL = f"""
@@ -112,3 +129,13 @@ SELECT CAST(arrived_at AS DATE) AS date_key, count(*) AS checkins,
   count(DISTINCT CASE WHEN guest_code <> '' THEN guest_code END) AS distinct_guests
 FROM ({silver_guests_sql(q.max_landed('guest_checkins'))}) WHERE arrived_at IS NOT NULL GROUP BY 1
 """
+
+
+LANDING_DELAY_DAILY_SQL = f"""
+SELECT CAST(arrived_at AS DATE) AS date_key, count(*) AS checkins,
+  count(*) FILTER (WHERE landed_at > arrived_at + INTERVAL 1 HOUR) AS late_checkins,
+  avg(date_diff('second', arrived_at, landed_at)) AS avg_delay_seconds,
+  CAST(max(date_diff('second', arrived_at, landed_at)) AS BIGINT) AS max_delay_seconds
+FROM (SELECT landed_at, {q.dayfirst_timestamp('created_at')} AS arrived_at FROM guest_checkins)
+WHERE arrived_at IS NOT NULL GROUP BY 1
+"""
