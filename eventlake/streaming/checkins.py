@@ -59,33 +59,33 @@ def _replace_result(result_dir: str):
 
 def stream_hourly_arrivals(
     spark: SparkSession, landed_dir: str, result_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet",
 ):
     """Arrivals per date and hour, kept current from the check-in stream.
 
     A streaming aggregation whose state (one entry per date and hour) lives
     in the checkpoint; after each batch the whole, small result replaces the
     stored table."""
-    guests = clean_guest_columns(read_landed(spark, landed_dir, LANDED_GUEST_RECORD, max_files_per_trigger=max_files_per_trigger))
+    guests = clean_guest_columns(read_landed(spark, landed_dir, LANDED_GUEST_RECORD, fmt, max_files_per_trigger))
     hourly = fact_hourly_arrivals(guests)
     return _run(hourly, "complete", _replace_result(result_dir), checkpoint_dir, trigger, "stream_hourly_arrivals")
 
 
 def stream_gift_totals(
     spark: SparkSession, landed_dir: str, sides: DataFrame, result_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet",
 ):
     """Daily gift totals per family side, kept current from the check-in
     stream (stream-static join with the side labels, then a streaming
     aggregation per day)."""
-    guests = clean_guest_columns(read_landed(spark, landed_dir, LANDED_GUEST_RECORD, max_files_per_trigger=max_files_per_trigger))
+    guests = clean_guest_columns(read_landed(spark, landed_dir, LANDED_GUEST_RECORD, fmt, max_files_per_trigger))
     gifts = fact_gifts(guests, sides)
     return _run(gifts, "complete", _replace_result(result_dir), checkpoint_dir, trigger, "stream_gift_totals")
 
 
 def stream_attendance(
     spark: SparkSession, invitations_dir: str, guests_dir: str, as_of, result_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet",
 ):
     """Daily attendance kept current while both sheets keep landing.
 
@@ -94,8 +94,8 @@ def stream_attendance(
     from that count table -- never from raw records -- so counts may fall as
     well as rise (an absent invitee stops being absent when the check-in
     lands)."""
-    inv = clean_invitation_columns(read_landed(spark, invitations_dir, LANDED_INVITATION_RECORD, max_files_per_trigger=max_files_per_trigger))
-    chk = clean_guest_columns(read_landed(spark, guests_dir, LANDED_GUEST_RECORD, max_files_per_trigger=max_files_per_trigger))
+    inv = clean_invitation_columns(read_landed(spark, invitations_dir, LANDED_INVITATION_RECORD, fmt, max_files_per_trigger))
+    chk = clean_guest_columns(read_landed(spark, guests_dir, LANDED_GUEST_RECORD, fmt, max_files_per_trigger))
     inv_rows = inv.select(
         F.lit("inv").alias("side"), F.col("invitation_code").alias("code"),
         F.lit(None).cast("date").alias("arrival_date"), F.lit(0).alias("with_guest"),
@@ -132,7 +132,7 @@ def _read_emitted(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 def stream_dedup_checkins(
     spark: SparkSession, landed_dir: str, out_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet",
 ):
     """Emit each sheet row once, as its first landed copy, dropping replays
     however late they land.
@@ -143,7 +143,7 @@ def stream_dedup_checkins(
     batch replayed after a failure rewrites only its own folder, so nothing
     is emitted twice; it reads only the folders of earlier batches (partition
     pruning), never the one it replaces."""
-    stream = read_landed(spark, landed_dir, LANDED_GUEST_RECORD, max_files_per_trigger=max_files_per_trigger)
+    stream = read_landed(spark, landed_dir, LANDED_GUEST_RECORD, fmt, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         first = dedup_landed_rows(batch)
