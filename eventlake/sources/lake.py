@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from ..session import checkpoint_root
 
@@ -54,6 +55,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None when nothing has been written at ``path`` yet.
+    Any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def read_json_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """JSON Lines with a fixed (possibly nested) schema: unlisted fields are
     ignored, an empty folder gives an empty table, no inference pass."""

@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import as_timestamp
 from ..plans.gold import attendance_from_counts, fact_gifts, fact_hourly_arrivals
 from ..plans.ingest import dedup_landed_rows
 from ..plans.silver import clean_guest_columns, clean_invitation_columns
 from ..schemas import LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
+from ..sources.lake import read_parquet_if_exists
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -121,15 +121,6 @@ def stream_attendance(
     return _run(counts, "complete", write, checkpoint_dir, trigger, "stream_attendance")
 
 
-def _read_emitted(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(out_dir)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def stream_dedup_checkins(
     spark: SparkSession, landed_dir: str, out_dir: str, checkpoint_dir: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet",
@@ -147,7 +138,7 @@ def stream_dedup_checkins(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         first = dedup_landed_rows(batch)
-        emitted = _read_emitted(spark, out_dir)
+        emitted = read_parquet_if_exists(spark, out_dir)
         if emitted is not None:
             seen = emitted.where(F.col("epoch") < F.lit(epoch_id)).select("sheet_row")
             first = first.join(seen, "sheet_row", "left_anti")
