@@ -36,3 +36,17 @@ def test_land_forecast_responses(spark, odd_dir, scratch):
     assert_same(landed, LAND_FORECAST_RESPONSES_SQL, odd_dir)
     lines = spark.read.text(scratch)
     assert lines.count() == landed.count()
+
+
+def test_empty_raw_folder_reads_as_empty_bronze(spark, scratch):
+    import os
+
+    from eventlake.plans import bronze
+    from eventlake.schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
+    from eventlake.sources.lake import read_json_typed
+
+    os.makedirs(scratch, exist_ok=True)
+    assert bronze.bronze_guests(read_json_typed(spark, scratch, LANDED_GUEST_RECORD)).count() == 0
+    assert bronze.bronze_invitations(read_json_typed(spark, scratch, LANDED_INVITATION_RECORD)).count() == 0
+    documents = read_json_typed(spark, scratch, LANDED_FORECAST_DOCUMENT)
+    assert bronze.bronze_forecast(documents, "2026-04-01 00:00:00").count() == 0
