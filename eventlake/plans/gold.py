@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import date_names, date_parts, date_series, digest_key, weekend_flag
+from ..functions import (
+    date_names,
+    date_parts,
+    date_series,
+    digest_key,
+    lenient_double,
+    parse_local_timestamp,
+    weekend_flag,
+)
 from ..operators import attach_key_set, frequency_order, round_half_up
 from . import sqltext as q
 from .bronze import BRONZE_FORECAST_SQL
@@ -221,8 +229,6 @@ def daily_weather_distinct(bronze: DataFrame, locations: DataFrame, village: str
     readings typed as doubles; venue matched by substring and keyed by the
     digest of the cleaned village; condition = greatest string; a NULL day
     is kept as its own group."""
-    from ..functions import lenient_double, parse_local_timestamp
-
     distinct = bronze.select(
         F.to_date(parse_local_timestamp(F.col("local_datetime"))).alias("d"),
         F.col("weather_desc"),
