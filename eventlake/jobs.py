@@ -347,7 +347,11 @@ def refresh_lake(
     """Rebuild and store every layer table under ``lake_root`` (default: a new
     folder below the session's checkpoint folder); returns row counts."""
     lake_root = lake_root or scratch_folder(spark, "lake")
-    raw_g, raw_i, raw_p = _guests(spark, source_dir), _invitations(spark, source_dir), _payloads(spark, source_dir)
+    # Bronze is written from these scans, and every later layer reads bronze:
+    # a narrow scan is spread here once so the stored layers are not narrow.
+    raw_g = spread_narrow(_guests(spark, source_dir))
+    raw_i = spread_narrow(_invitations(spark, source_dir))
+    raw_p = _payloads(spark, source_dir)
     stamp = pinned_as_of(as_of, raw_g, raw_i, raw_p)
     sides = read_input(spark, source_dir, SIDES)
     return refresh.refresh_lake(spark, lake_root, raw_g, raw_i, raw_p, sides, stamp, calendar)

@@ -67,7 +67,7 @@ def refresh_lake(
     sides: DataFrame,
     as_of,
     calendar: tuple[str, str] = gold.DEFAULT_CALENDAR,
-    parallel_writes: int = 4,
+    parallel_writes: int = 8,
 ) -> DataFrame:
     """Build and store all sixteen layer tables under ``lake_root``.
 
