@@ -1,6 +1,6 @@
 """Command line: run one job or the full refresh.
 
-    python -m eventlake refresh --source DIR --lake ROOT [--as-of TS]
+    python -m eventlake refresh --source DIR --lake ROOT [--as-of TS] [--from-raw]
     python -m eventlake run JOB --source DIR --out PATH [--as-of TS]
     python -m eventlake list
 
@@ -16,7 +16,8 @@ import inspect
 import sys
 
 from . import jobs
-from .session import build_session
+from .plans.refresh import refresh_from_raw
+from .session import build_session, now_text
 
 # Jobs that write their own outputs or need a lake rather than a result path,
 # and helpers that return inputs rather than results.
@@ -42,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="eventlake")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="rebuild and store every layer table")
-    refresh.add_argument("--source", required=True)
+    refresh.add_argument("--source", required=True, help="folder of input tables (or, with --from-raw, of family_sides)")
+    refresh.add_argument("--from-raw", action="store_true", help="read the lake's own raw JSON folders")
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--as-of")
     run = sub.add_parser("run", help="run one job")
@@ -58,7 +60,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "refresh":
-        jobs.refresh_lake(spark, args.source, args.lake, as_of=args.as_of).show(truncate=False)
+        if args.from_raw:
+            sides = jobs.read_input(spark, args.source, jobs.SIDES)
+            counts = refresh_from_raw(spark, args.lake, sides, args.as_of or now_text(spark))
+        else:
+            counts = jobs.refresh_lake(spark, args.source, args.lake, as_of=args.as_of)
+        counts.show(truncate=False)
         return 0
     fn = getattr(jobs, args.job)
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import as_timestamp, sort_rows
-from ..sources.lake import overwrite_parquet, read_parquet, table_path
+from ..schemas import FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
+from ..sources.lake import overwrite_parquet, read_json_typed, read_parquet, table_path
 from . import bronze, gold, silver
 from . import sqltext as q
 from .bronze import BRONZE_FORECAST_SQL, BRONZE_GUESTS_SQL, BRONZE_INVITATIONS_SQL
@@ -118,6 +119,26 @@ def refresh_lake(
     return stored_row_counts(spark, lake_root)
 
 
+def refresh_from_raw(
+    spark: SparkSession,
+    lake_root: str,
+    sides: DataFrame,
+    as_of,
+    calendar: tuple[str, str] = gold.DEFAULT_CALENDAR,
+    parallel_writes: int = 8,
+) -> DataFrame:
+    """``refresh_lake`` over the lake's own raw folders: ``raw/guests`` and
+    ``raw/invitations`` (landed sheet records, JSON Lines) and
+    ``raw/forecast`` (forecast documents, JSON Lines).  Every reader has a
+    fixed schema, so unlisted fields are ignored and an empty folder is an
+    empty table."""
+    raw = table_path(lake_root, "raw", "")
+    guests = read_json_typed(spark, f"{raw}guests", LANDED_GUEST_RECORD)
+    invitations = read_json_typed(spark, f"{raw}invitations", LANDED_INVITATION_RECORD)
+    documents = read_json_typed(spark, f"{raw}forecast", FORECAST_DOCUMENT)
+    return refresh_lake(spark, lake_root, guests, invitations, documents, sides, as_of, calendar, parallel_writes)
+
+
 def stored_row_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     """(table_name, row_count) of every stored table, read from its files."""
     counts = [

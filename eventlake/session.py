@@ -54,3 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def now_text(spark: SparkSession) -> str:
+    """The session's current wall-clock time to the second, as text (one
+    value computed by Spark)."""
+    query = "SELECT CAST(date_trunc('second', current_timestamp()) AS TIMESTAMP_NTZ) AS t"
+    return spark.sql(query).first()[0].isoformat(sep=" ")
