@@ -315,14 +315,8 @@ def daily_dashboard(spark: SparkSession, source_dir: str, as_of=None, start=None
     inv, guests = sheets_frames(spark, source_dir, as_of)
     sides = read_input(spark, source_dir, SIDES)
     _, readings, locations = forecast_frames(spark, source_dir)
-    return dashboard.daily_dashboard(
-        spark,
-        gold.fact_attendance(inv, guests),
-        gold.fact_gifts(guests, sides),
-        gold.fact_daily_weather(readings, locations),
-        start,
-        end,
-    )
+    weather_facts = gold.fact_daily_weather(readings, locations)
+    return dashboard.daily_dashboard_one_pass(spark, inv, guests, sides, weather_facts, start, end)
 
 
 # ------------------------------------------------------------- lake and catalog

@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from ..functions import date_series, weekend_flag
 from ..functions.dates import as_date
 from . import sqltext as q
-from .gold import fact_attendance_sql, FACT_DAILY_WEATHER_SQL, FACT_GIFTS_SQL, FACT_HOURLY_ARRIVALS_SQL
+from .gold import (
+    FACT_DAILY_WEATHER_SQL,
+    FACT_GIFTS_SQL,
+    FACT_HOURLY_ARRIVALS_SQL,
+    attendance_from_counts,
+    fact_attendance_sql,
+    fact_from_partials,
+    gift_partial_columns,
+    invitation_code_counts,
+    with_side_kind,
+)
 
 COUNT_COLUMNS = ("invited", "attended", "absent", "walk_ins", "arrivals", "total_gifts")
 WEATHER_COLUMNS = ("min_temperature", "max_temperature", "dominant_weather")
@@ -55,6 +65,44 @@ def daily_dashboard(
     )
 
 
+def guest_day_parts(guests: DataFrame, sides: DataFrame) -> DataFrame:
+    """One pass over the check-ins: per (invitation code, arrival date) the
+    row count ``c``, the rows with a guest code ``a`` and the additive parts
+    of the gift fact.  Attendance needs the first two per code; gifts sum the
+    parts over codes."""
+    rows = with_side_kind(guests, sides)
+    return rows.groupBy(
+        F.col("invitation_code").alias("chk_code"), F.to_date("arrived_at").alias("arrival_date")
+    ).agg(F.count(F.lit(1)).alias("c"), F.count("guest_code").alias("a"), *gift_partial_columns())
+
+
+def daily_dashboard_one_pass(
+    spark: SparkSession,
+    invitations: DataFrame,
+    guests: DataFrame,
+    sides: DataFrame,
+    daily_weather: DataFrame,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """``daily_dashboard`` reading the check-ins once.
+
+    The per-(code, day) parts are checkpointed (they are far smaller than the
+    check-ins: one row per code and day), and both the attendance and the
+    gift figures are derived from them; the day-grain attendance is
+    checkpointed too, since the date range and the join both read it."""
+    parts = guest_day_parts(guests, sides).checkpoint(eager=True)
+    chk = parts.select("chk_code", "arrival_date", "c", "a")
+    attendance = attendance_from_counts(chk, invitation_code_counts(invitations)).checkpoint(eager=True)
+    dated_parts = parts.where(F.col("arrival_date").isNotNull()).select(
+        F.col("arrival_date").alias("date_key"),
+        F.col("c").alias("day_rows"),
+        F.col("a").alias("total_gifts"),
+        *[c for c in parts.columns if c not in ("chk_code", "arrival_date", "c", "a")],
+    )
+    return daily_dashboard(spark, attendance, fact_from_partials(dated_parts), daily_weather, start, end)
+
+
 DAILY_DASHBOARD_SQL = f"""
 WITH a AS ({fact_attendance_sql(q.max_landed('guest_checkins', 'invitation_list'))}),
 h AS ({FACT_HOURLY_ARRIVALS_SQL}), g AS ({FACT_GIFTS_SQL}), w AS ({FACT_DAILY_WEATHER_SQL}),

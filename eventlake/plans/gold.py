@@ -168,6 +168,47 @@ def fact_gifts(guests: DataFrame, sides: DataFrame) -> DataFrame:
     return with_side_kind(dated, sides).groupBy("date_key").agg(*gift_aggregates())
 
 
+def gift_partial_columns() -> list:
+    """Additive per-group parts of the gift fact, over rows that carry
+    ``side_kind``, ``amount`` and ``guest_code``."""
+    amount = F.col("amount")
+    parts = []
+    for k in ("male", "female"):
+        is_k = F.col("side_kind") == F.lit(k)
+        parts += [
+            F.count_if(is_k).alias(f"{k}_gifts"),
+            F.coalesce(F.sum(F.when(is_k, amount)), F.lit(0)).cast("long").alias(f"{k}_sum"),
+            F.count(F.when(is_k, amount)).alias(f"{k}_n"),
+        ]
+    parts += [
+        F.coalesce(F.sum(amount), F.lit(0)).cast("long").alias("amount_sum"),
+        F.count(amount).alias("amount_n"),
+    ]
+    return parts
+
+
+def fact_from_partials(partials: DataFrame) -> DataFrame:
+    """The gift fact from summed partials.  A side's amount is NULL only when
+    every row of the day is on that side with no amount."""
+    sums = partials.groupBy("date_key").agg(
+        *[F.sum(c).cast("long").alias(c) for c in partials.columns if c not in ("date_key", "batch_id")]
+    )
+    out = [F.col("date_key")]
+    for k in ("male", "female"):
+        all_k_without_amount = (F.col("day_rows") == F.col(f"{k}_gifts")) & (F.col(f"{k}_n") == 0)
+        out += [
+            F.col(f"{k}_gifts"),
+            F.when(all_k_without_amount, F.lit(None).cast("long")).otherwise(F.col(f"{k}_sum")).alias(f"{k}_amount"),
+        ]
+    has_amount = F.col("amount_n") > 0
+    out += [
+        F.col("total_gifts"),
+        F.when(has_amount, F.col("amount_sum")).alias("total_amount"),
+        F.when(has_amount, F.col("amount_sum") / F.col("amount_n")).alias("avg_amount"),
+    ]
+    return sums.select(*out)
+
+
 def daily_reading_summary(
     readings: DataFrame, date_col, dominant: str = "frequency", keys: tuple[str, ...] = ()
 ) -> DataFrame:

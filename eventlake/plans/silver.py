@@ -24,6 +24,7 @@ from ..functions import (
     trim_text,
 )
 from ..operators import audit_columns
+from ..schemas import SLOT_FIELDS
 from . import sqltext as q
 from .bronze import BRONZE_FORECAST_SQL, FORECAST_SLOTS_SQL
 
@@ -106,8 +107,12 @@ def silver_weather(bronze: DataFrame, as_of) -> DataFrame:
     """Distinct typed readings, keyed by raw local time + condition.
 
     No location is kept, so identical readings of different villages merge
-    and revised readings of one slot stay apart, sharing a ``weather_id``."""
-    return audit_columns(weather_readings(bronze).distinct(), ["created_at", "updated_at"], as_of)
+    and revised readings of one slot stay apart, sharing a ``weather_id``.
+    Most documents repeat an earlier one, so the raw slot text is
+    de-duplicated first (map-side) and only distinct slots are typed; typing
+    can still map two raw texts to one reading, hence the second distinct."""
+    raw_slots = bronze.select(*SLOT_FIELDS).distinct()
+    return audit_columns(weather_readings(raw_slots).distinct(), ["created_at", "updated_at"], as_of)
 
 
 def silver_locations(bronze: DataFrame, as_of) -> DataFrame:
