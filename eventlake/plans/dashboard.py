@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import date_series, weekend_flag
 from ..functions.dates import as_date
+from ..session import reliable_checkpoint
 from . import sqltext as q
 from .gold import (
     FACT_DAILY_WEATHER_SQL,
@@ -91,9 +92,9 @@ def daily_dashboard_one_pass(
     check-ins: one row per code and day), and both the attendance and the
     gift figures are derived from them; the day-grain attendance is
     checkpointed too, since the date range and the join both read it."""
-    parts = guest_day_parts(guests, sides).checkpoint(eager=True)
+    parts = reliable_checkpoint(guest_day_parts(guests, sides))
     chk = parts.select("chk_code", "arrival_date", "c", "a")
-    attendance = attendance_from_counts(chk, invitation_code_counts(invitations)).checkpoint(eager=True)
+    attendance = reliable_checkpoint(attendance_from_counts(chk, invitation_code_counts(invitations)))
     dated_parts = parts.where(F.col("arrival_date").isNotNull()).select(
         F.col("arrival_date").alias("date_key"),
         F.col("c").alias("day_rows"),

@@ -56,6 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its
+    lineage (a lost executor recomputes from the checkpoint, not from the
+    inputs).  Never a local checkpoint: executors can be lost at any time."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def now_text(spark: SparkSession) -> str:
     """The session's current wall-clock time to the second, as text (one
     value computed by Spark)."""

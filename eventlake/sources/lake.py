@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, reliable_checkpoint
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -99,7 +99,7 @@ def overwrite_parquet(
     lost executor can still recompute from the checkpoint.
     """
     if reads_target:
-        df = df.checkpoint(eager=True)
+        df = reliable_checkpoint(df)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
