@@ -6,7 +6,7 @@
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it), or
 prints the first rows when ``--out`` is omitted.  Under ``spark-submit`` the
-session comes from the submit configuration.
+session comes from the Spark configuration in effect (spark-defaults, env).
 """
 
 from __future__ import annotations
