@@ -5,8 +5,9 @@
     python -m eventlake list
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it), or
-prints the first rows when ``--out`` is omitted.  Under ``spark-submit`` the
-session comes from the Spark configuration in effect (spark-defaults, env).
+prints the first rows when ``--out`` is omitted.  The session takes the Spark
+configuration in effect (spark-defaults, environment) plus the library's
+adaptive-execution defaults.
 """
 
 from __future__ import annotations
