@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventlake.plans import arrivals, attendance, gifts, ingest, silver
-from eventlake.schemas import GUEST_RECORD, INVITATION_RECORD, LANDED_GUEST_RECORD
+from eventlake.plans import arrivals, attendance, gifts, ingest, silver, weather
+from eventlake.schemas import GUEST_RECORD, INVITATION_RECORD, LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD
 
 AS_OF = "2026-03-10 12:00:00"
 T = dt.datetime(2026, 3, 5, 10, 0, 0)
@@ -83,3 +83,27 @@ def test_peak_hour_ties_go_to_the_earliest(spark):
     assert got == {dt.date(2026, 3, 5): (7, 3, 6), dt.date(2026, 3, 6): (5, 0, 0)}
     filled = arrivals.hourly_arrivals_filled(hourly)
     assert filled.count() == 48 and filled.where(F.col("arrivals") > 0).count() == 2
+
+
+def _doc(payload_id, landed, slots):
+    # Made-up forecast document for the test: one day of slots at one place.
+    lokasi = ("Jawa Timur", "Kab. Contoh", "Kec. Contoh", " Tapanrejo ", "111.1", "-7.7", "Asia/Jakarta")
+    return (payload_id, landed, lokasi, [([slots],)])
+
+
+def _slot(t, desc="Cerah", local="2026-03-05 07:00:00"):
+    return ("2026-03-05T00:00:00Z", local, t, desc, "80", "5.0", "0.0")
+
+
+def test_current_forecast_tie_rules(spark):
+    docs = spark.createDataFrame(
+        [_doc(1, T, [_slot("20")]), _doc(2, T, [_slot("21")]), _doc(0, T - dt.timedelta(hours=1), [_slot("19")])],
+        LANDED_FORECAST_DOCUMENT,
+    )
+    (row,) = weather.latest_forecast_per_slot(docs).collect()
+    assert (row.village, row.payload_id, row.temperature) == ("tapanrejo", 2, 21)
+    later = spark.createDataFrame([_doc(3, T + dt.timedelta(hours=6), [_slot("22"), _slot("23")])], LANDED_FORECAST_DOCUMENT)
+    (row,) = weather.latest_forecast_per_slot(docs.unionByName(later)).collect()
+    assert (row.payload_id, row.temperature) == (3, 23)
+    (rev,) = weather.forecast_revisions(docs.unionByName(later)).collect()
+    assert (rev.documents, rev.versions, rev.min_temperature, rev.max_temperature) == (4, 5, 19, 23)
