@@ -50,3 +50,22 @@ def test_empty_raw_folder_reads_as_empty_bronze(spark, scratch):
     assert bronze.bronze_invitations(read_json_typed(spark, scratch, LANDED_INVITATION_RECORD)).count() == 0
     documents = read_json_typed(spark, scratch, LANDED_FORECAST_DOCUMENT)
     assert bronze.bronze_forecast(documents, "2026-04-01 00:00:00").count() == 0
+
+
+def test_layer_overview_sql_equals_a_direct_computation(spark, small_dir, scratch):
+    overview = jobs.query_layer_tables(spark, small_dir, lake_root=scratch).toPandas()
+    att = spark.read.parquet(f"{scratch}/gold/fact_attendance").toPandas()
+    gifts = spark.read.parquet(f"{scratch}/gold/fact_gifts").toPandas()
+    hours = spark.read.parquet(f"{scratch}/gold/fact_hourly_arrivals").toPandas()
+    merged = att.merge(gifts[["date_key", "total_gifts", "total_amount"]], on="date_key", how="left")
+    merged = merged[merged["date_key"].isin(set(hours["date_key"]))]
+    total = gifts["total_amount"].sum()
+    expected = {
+        r.date_key: (r.invited, r.attended, r.total_amount / total if r.total_amount == r.total_amount else None)
+        for r in merged.itertuples()
+    }
+    got = {r.date_key: (r.invited, r.attended, r.share_of_gift_money) for r in overview.itertuples()}
+    assert got.keys() == expected.keys()
+    for day, (inv, att_n, share) in expected.items():
+        assert got[day][:2] == (inv, att_n)
+        assert (got[day][2] is None and share is None) or abs(got[day][2] - share) < 1e-9
