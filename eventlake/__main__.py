@@ -1,11 +1,12 @@
 """Command line: run one job or the full refresh.
 
     python -m eventlake refresh --source DIR --lake ROOT [--as-of TS] [--from-raw]
-    python -m eventlake run JOB --source DIR --out PATH [--as-of TS]
+    python -m eventlake run JOB --source DIR --out PATH [--replace] [--as-of TS]
     python -m eventlake list
 
-``run`` writes the job's result as Parquet to ``--out`` (replacing it), or
-prints the first rows when ``--out`` is omitted.  The session takes the Spark
+``run`` writes the job's result as Parquet to ``--out`` (an existing folder
+is only replaced with ``--replace``), or prints the first rows when ``--out``
+is omitted.  The session takes the Spark
 configuration in effect (spark-defaults, environment) plus the library's
 adaptive-execution defaults.
 """
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=runnable_jobs())
     run.add_argument("--source", required=True)
     run.add_argument("--out")
+    run.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     run.add_argument("--as-of")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
@@ -72,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.source, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0
