@@ -413,3 +413,8 @@ def gift_side_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_delay_daily(spark: SparkSession, source_dir: str, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     return arrivals.landing_delay_daily(_guests(spark, source_dir), lag)
+
+
+def walk_in_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    inv, guests = sheets_frames(spark, source_dir)
+    return attendance.walk_in_rate_daily(guests, inv)
