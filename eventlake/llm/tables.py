@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ..sources.lake import scratch_folder
 
@@ -38,3 +39,8 @@ def fold(id_col: Column, parts: int) -> Column:
     """Stable fold of a row: CRC-32 of the id written as text, modulo ``parts``
     (a NULL id falls in fold 0)."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % parts, F.lit(0))
+
+
+def with_columns(docs: DataFrame, added: dict[str, str]) -> StructType:
+    """Schema of ``docs`` with further nullable columns."""
+    return StructType([*docs.schema.fields, *(StructField(n, StructType.fromDDL(f"x {kind}")["x"].dataType) for n, kind in added.items())])
