@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .hashing import mix
 from .peeling import Shape, peel, solve
-from .tables import SPACE_CLASS, materialize
+from .tables import SPACE_CLASS, keep_rows, materialize
 
 #: Distinct digests per filter shard, about; bounds the memory of a task.
 SHARD_KEYS = 500_000
@@ -160,16 +160,5 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` without the rows that :func:`dedup` drops, all columns kept.
 
     Needs numeric or date ids, which have a median."""
-    verdicts = dedup(docs, id_col, text_col).where("kept").select(F.col("id").alias("kept_id"), F.col("digest").alias("kept_digest"))
-    verdicts = materialize(verdicts, "kept-rows")
-    names = docs.columns
-    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    digest = F.sha2(normalized(F.col("row")[text_col]).cast("binary"), 256)
-    found = source.join(verdicts, source["row"][id_col].eqNullSafe(F.col("kept_id"))).where(digest == F.col("kept_digest"))
-    # Only ids that occur more than once can bring the same row twice.
-    ids = docs.groupBy(F.col(id_col).alias("many_id")).count().where("count > 1").select("many_id")
-    ids = materialize(ids, "repeated-ids")
-    match = F.col("kept_id").eqNullSafe(F.col("many_id"))
-    once = found.join(ids, match, "left_anti").select("row.*")
-    many = found.join(ids, match, "left_semi").dropDuplicates(["kept_id", "kept_digest"]).select("row.*")
-    return once.unionByName(many)
+    kept = materialize(dedup(docs, id_col, text_col).where("kept").select("id", F.col("digest").alias("key")), "kept-rows")
+    return keep_rows(docs, kept, id_col, lambda text: F.sha2(normalized(text).cast("binary"), 256), text_col)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .graph import components
 from .hashing import mix, shingles, slices, words
-from .tables import keyed_texts, materialize, same_row
+from .tables import keep_rows, keyed_texts, materialize, same_row
 
 #: MinHash values in a band, and bands: a pair at similarity 0.8 shares no band
 #: once in 300,000 times.
@@ -204,7 +204,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Link texts whose sets of ``n``-word shingles have a Jaccard similarity of at
     least ``threshold`` (0.8 or more suits the bands).
 
-    Returns ``(id, text_key, class_id, n_links, n_copies)``, one row per row.
+    Returns ``(id, text_key, class_id, first_key, n_links, n_copies)``, one row per
+    row.  ``first_key`` is the ``text_key`` of the class's first row.
     ``class_id`` is the smallest id among all texts joined by links, ``n_links``
     the number of different shingle sets linked to this one, ``n_copies`` the
     number of rows with this very set.  A text of fewer than ``n`` words has one
@@ -215,7 +216,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     id_type = dict(texts.dtypes)["id"]
     sketches = texts.mapInArrow(lambda b: _sketch(b, n), f"id {id_type}, text_key bigint, set_key binary, grams bigint, signature binary")
     sketches = materialize(sketches, "ngram-sketches")
-    sets = sketches.groupBy("set_key").agg(F.min(F.struct("id", "text_key")).alias("first"), F.min("id").alias("first_id"), F.any_value("grams").alias("grams"), F.any_value("signature").alias("signature"), F.count("*").alias("n_copies"))
+    sets = sketches.groupBy("set_key").agg(F.min(F.struct("id", "text_key")).alias("first"), F.any_value("grams").alias("grams"), F.any_value("signature").alias("signature"), F.count("*").alias("n_copies"))
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
@@ -236,11 +237,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     roots = components(checked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = checked.groupBy("node").agg(F.sum("links").alias("n_links"))
 
-    classes = sets.select("set_key", "node", "first_id", "n_copies").join(roots, "node", "left").join(links, "node", "left")
+    classes = sets.select("set_key", "node", "first", "n_copies").join(roots, "node", "left").join(links, "node", "left")
     classes = classes.withColumn("root", F.coalesce("root", "node"))
-    names = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = classes.join(names, "root").select("set_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    names = classes.groupBy("root").agg(F.min("first").alias("named"))
+    classes = classes.join(names, "root").select("set_key", F.col("named.id").alias("class_id"), F.col("named.text_key").alias("first_key"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     classes = materialize(classes, "ngram-classes")
     linked = sketches.select("id", "text_key", "set_key").join(classes, "set_key").drop("set_key")
-    alone = texts.where(~F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("id", "text_key", F.col("id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"), F.lit(1).cast("bigint").alias("n_copies"))
+    alone = texts.where(~F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("id", "text_key", F.col("id").alias("class_id"), F.col("text_key").alias("first_key"), F.lit(0).cast("bigint").alias("n_links"), F.lit(1).cast("bigint").alias("n_copies"))
     return linked.unionByName(alone)
+
+
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each class of :func:`similar_texts`, all columns kept."""
+    classes = similar_texts(docs, id_col, text_col, n, threshold)
+    kept = classes.select(F.col("class_id").alias("id"), F.col("first_key").alias("key")).distinct()
+    return keep_rows(docs, materialize(kept, "kept-rows"), id_col, lambda text: F.xxhash64(F.coalesce(text, F.lit(""))), text_col)
