@@ -46,21 +46,24 @@ def load_pieces(model_path: str) -> list[tuple[str, int, int]]:
     return rows
 
 
+def _bit(at: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), at.cast("int"))
+
+
 def word_lattices(words: DataFrame, pieces: DataFrame, max_chars: int) -> DataFrame:
     """``(word, edges)``: all pieces found in each word, best rank first, as structs of
-    rank, start, end and id."""
+    rank, start, end, id and the bits of their borders.  Words have up to ``FOLD_CHARS`` characters."""
     starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("at"))
     spans = starts.select("word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_chars), F.length("word") - F.col("at") + 1))).alias("size"))
     spans = spans.select("word", "at", "size", F.substring(F.col("word"), F.col("at"), F.col("size")).alias("piece"))
-    edge = F.struct("rank", (F.col("at") - 1).alias("start"), (F.col("at") - 1 + F.col("size")).alias("end"), "id")
+    start, end = F.col("at") - 1, F.col("at") - 1 + F.col("size")
+    # Bits of the piece's two borders, and of the borders within it.
+    inner = (_bit(end) - 1).bitwiseAND(F.bitwise_not(_bit(start + 1) - 1))
+    edge = F.struct("rank", start.alias("start"), end.alias("end"), "id", _bit(start).bitwiseOR(_bit(end)).alias("ends"), inner.alias("inner"))
     found = spans.join(F.broadcast(pieces), "piece").groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
     return words.select("word").join(found, "word", "left").withColumn("edges", F.coalesce("edges", F.array().cast(found.schema["edges"].dataType)))
 
 
-def _bit(at: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), at.cast("int"))
-
-
 def fold_merges(word: Column, edges: Column, first_byte: int) -> Column:
     """Ids of a word of up to ``FOLD_CHARS`` characters.
 
@@ -68,24 +71,26 @@ def fold_merges(word: Column, edges: Column, first_byte: int) -> Column:
     becomes its UTF-8 bytes, whose ids start at ``first_byte``."""
     size = F.length(word)
 
-    def fits(borders: Column, edge: Column) -> Column:
-        ends = _bit(edge["start"]).bitwiseOR(_bit(edge["end"]))
-        inside = (_bit(edge["end"]) - 1).bitwiseAND(F.bitwise_not(_bit(edge["start"] + 1) - 1))
-        return (borders.bitwiseAND(ends) == ends) & (F.bit_count(borders.bitwiseAND(inside)) == 1)
+    longer = F.filter(edges, lambda e: e["end"] - e["start"] > 1)
+
+    def merges(longer: Column) -> Column:
+        def fits(borders: Column, edge: Column) -> Column:
+            return (borders.bitwiseAND(edge["ends"]) == edge["ends"]) & (F.bit_count(borders.bitwiseAND(edge["inner"])) == 1)
+
+        def merge(borders: Column, _: Column) -> Column:
+            best = F.slice(F.filter(longer, lambda e: fits(borders, e)), 1, 1)
+            return F.aggregate(best, borders, lambda b, e: b.bitwiseAND(F.bitwise_not(e["inner"])))
 
-    def merge(borders: Column, _: Column) -> Column:
-        best = F.get(F.filter(edges, lambda e: fits(borders, e)), F.lit(0))
-        inside = (_bit(best["end"]) - 1).bitwiseAND(F.bitwise_not(_bit(best["start"] + 1) - 1))
-        return F.when(best.isNull(), borders).otherwise(borders.bitwiseAND(F.bitwise_not(inside)))
+        return F.aggregate(F.sequence(F.lit(1), size), _bit(size + 1) - 1, merge)
 
-    borders = F.aggregate(F.sequence(F.lit(1), size), _bit(size + 1) - 1, merge)
+    borders = F.transform(F.array(longer), merges)[0]
     at = F.transform(F.array(borders), lambda b: F.filter(F.sequence(F.lit(0), size), lambda i: b.bitwiseAND(_bit(i)) != 0))[0]
 
     def piece(start: Column, end: Column) -> Column:
-        known = F.get(F.filter(edges, lambda e: (e["start"] == start) & (e["end"] == end)), F.lit(0))["id"]
+        known = F.transform(F.filter(edges, lambda e: (e["start"] == start) & (e["end"] == end)), lambda e: e["id"])
         code = F.hex(F.encode(F.substring(word, start + 1, end - start), "UTF-8"))
         raw = F.transform(F.sequence(F.lit(0), (F.length(code) / 2).cast("int") - 1), lambda k: F.conv(F.substring(code, k * 2 + 1, F.lit(2)), 16, 10).cast("int") + first_byte)
-        return F.when(known.isNull(), raw).otherwise(F.array(known))
+        return F.transform(F.array(known), lambda ids: F.when(F.size(ids) == 0, raw).otherwise(ids))[0]
 
     return F.transform(F.array(at), lambda a: F.flatten(F.transform(F.slice(a, 1, F.size(a) - 1), lambda start, i: piece(start, F.get(a, i + 1)))))[0]
 
