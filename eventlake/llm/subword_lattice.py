@@ -31,6 +31,9 @@ _UNITS = re.compile(_UNIT)
 #: Words whose lattice Spark folds hold their symbol borders in one bigint.
 FOLD_CHARS = 60
 
+#: Tasks that share the folds; the words are few bytes but much work.
+FOLD_TASKS = 64
+
 
 def load_pieces(model_path: str) -> list[tuple[str, int, int]]:
     """``(piece, rank, id)`` of every ordinary piece; bytes have rank -1."""
@@ -148,7 +151,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     words = texts.select(F.explode(F.regexp_extract_all(spaced, F.lit(_UNIT), F.lit(0))).alias("word")).where(F.length("word") <= FOLD_CHARS)
     common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(frequent_words).select("word")
     longest = max(len(p) for p, rank, _ in rows if rank >= 0)
-    lattices = word_lattices(common.repartition("word"), _piece_table(spark, rows), longest)
+    lattices = word_lattices(common.repartition(FOLD_TASKS, "word"), _piece_table(spark, rows), longest)
     known = lattices.select("word", fold_merges(F.col("word"), F.col("edges"), first_byte).alias("ids")).toArrow()
     table = spark.sparkContext.broadcast((known, {p: (rank, i) for p, rank, i in rows if rank >= 0}))
 
