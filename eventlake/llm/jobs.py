@@ -60,9 +60,8 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     path = _tokenizer(model_path, "piece_bpe_32k.model")
-    decoded = subword_lattice.decode_ids(subword_lattice.encode_texts(read_table(spark, source_dir, "documents"), path), path)
-    plain = F.translate("text", subword_lattice.SPACE, " ")
-    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == plain).alias("lossless"))
+    encoded = subword_lattice.encode_texts(read_table(spark, source_dir, "documents"), path)
+    return encoded.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids", "lossless")
 
 
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:

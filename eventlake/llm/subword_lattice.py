@@ -99,7 +99,30 @@ def fold_merges(word: Column, edges: Column, first_byte: int) -> Column:
 
 
 def merge_word(word: str, ranks: dict[str, tuple[int, int]], first_byte: int) -> list[int]:
-    """The same segmentation of one word of any length, with a queue of merges."""
+    """The same segmentation of one word, of any length."""
+    symbols = _merge_short(word, ranks) if len(word) <= FOLD_CHARS else _merge_long(word, ranks)
+    out: list[int] = []
+    for symbol in symbols:
+        out += [ranks[symbol][1]] if symbol in ranks else [first_byte + b for b in symbol.encode()]
+    return out
+
+
+def _merge_short(word: str, ranks: dict[str, tuple[int, int]]) -> list[str]:
+    symbols, none = list(word), (1 << 60, 0)
+    offers = [ranks.get(a + b, none) for a, b in zip(symbols, symbols[1:])]
+    while offers and (best := min(offers)) is not none:
+        at = offers.index(best)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        del offers[at]
+        if at:
+            offers[at - 1] = ranks.get(symbols[at - 1] + symbols[at], none)
+        if at < len(offers):
+            offers[at] = ranks.get(symbols[at] + symbols[at + 1], none)
+    return symbols
+
+
+def _merge_long(word: str, ranks: dict[str, tuple[int, int]]) -> list[str]:
+    """With a queue of merges, so that the work stays near the word's length."""
     symbols: list[str | None] = list(word)
     after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
     queue: list[tuple[int, int, str]] = []
@@ -121,11 +144,7 @@ def merge_word(word: str, ranks: dict[str, tuple[int, int]], first_byte: int) ->
             before[after[left]] = left
         offer(before[left])
         offer(left)
-    out: list[int] = []
-    for symbol in symbols:
-        if symbol is not None:
-            out += [ranks[symbol][1]] if symbol in ranks else [first_byte + b for b in symbol.encode()]
-    return out
+    return [symbol for symbol in symbols if symbol is not None]
 
 
 @lru_cache(maxsize=1)
@@ -138,12 +157,13 @@ def _piece_table(spark: SparkSession, rows: tuple[tuple[str, int, int], ...]) ->
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000) -> DataFrame:
-    """``(id, text, ids)`` with the piece ids of every whole text, as the model's own
+    """``(id, ids, lossless)`` with the piece ids of every whole text, as the model's own
     library gives them; for byte-pair models with byte fallback, identity
     normalisation and a space put first.
 
     The lattice covers the ``frequent_words`` most frequent words, a fixed bound
-    on what is broadcast.  NULL counts as empty; an empty text has no ids."""
+    on what is broadcast.  ``lossless`` says whether the ids decode to the text (U+2581
+    counts as a space).  NULL counts as empty; an empty text has no ids."""
     spark, rows = docs.sparkSession, _pieces_of(model_path)
     first_byte = min(i for _, rank, i in rows if rank < 0)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -153,10 +173,11 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     longest = max(len(p) for p, rank, _ in rows if rank >= 0)
     lattices = word_lattices(common.repartition(FOLD_TASKS, "word"), _piece_table(spark, rows), longest)
     known = lattices.select("word", fold_merges(F.col("word"), F.col("edges"), first_byte).alias("ids")).toArrow()
-    table = spark.sparkContext.broadcast((known, {p: (rank, i) for p, rank, i in rows if rank >= 0}))
+    table = spark.sparkContext.broadcast((known, {p: (rank, i) for p, rank, i in rows if rank >= 0}, spellings(model_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = table.value
+        known, ranks, spelled = table.value
+        spelled = pa.array(spelled, pa.binary())
         ids = dict(zip(known.column("word").to_pylist(), known.column("ids").to_pylist()))
         for whole in batches:
             for batch in slices(whole):
@@ -166,9 +187,27 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
                         values.extend(ids.get(unit) or merge_word(unit, ranks, first_byte))
                     ends.append(len(values))
                 lists = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pa.array(np.array(values, np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text"), lists], names=["id", "text", "ids"])
+                same = [a == b.replace(SPACE, " ") for a, b in zip(spell(lists, spelled).to_pylist(), batch.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(same, pa.bool_())], names=["id", "ids", "lossless"])
+
+    return texts.mapInArrow(encode, f"id {dict(texts.dtypes)['id']}, ids array<int>, lossless boolean")
+
 
-    return texts.mapInArrow(encode, f"id {dict(texts.dtypes)['id']}, text string, ids array<int>")
+def spell(ids: pa.ListArray, spelled: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of ids, without the space that encoding puts first."""
+    ends = ids.offsets.to_numpy()
+    taken = spelled.take(ids.flatten())
+    data = taken.buffers()[2].to_pybytes() if len(taken) else b""
+    at = np.frombuffer(taken.buffers()[1], np.int32)[ends - ends[0]] if len(taken) else np.zeros(len(ends), np.int32)
+    texts = [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:])]
+    return pa.array([None if gone else text for text, gone in zip(texts, ids.is_null().to_pylist())], pa.string())
+
+
+def spellings(model_path: str) -> list[bytes]:
+    """UTF-8 bytes of every id; control pieces have none."""
+    rows = _pieces_of(model_path)
+    known = {i: bytes([int(p[3:5], 16)]) if rank < 0 else p.replace(SPACE, " ").encode() for p, rank, i in rows}
+    return [known.get(i, b"") for i in range(max(known) + 1)]
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
@@ -176,13 +215,11 @@ def decode_ids(encoded: DataFrame, model_path: str, ids_col: str = "ids", out_co
 
     Bytes that are no valid UTF-8 give U+FFFD; ids of control pieces give nothing,
     NULL ids NULL.  Text that held U+2581 comes back with spaces there."""
-    rows = _pieces_of(model_path)
-    spelled = {i: bytes([int(p[3:5], 16)]) if rank < 0 else p.replace(SPACE, " ").encode() for p, rank, i in rows}
-    table = encoded.sparkSession.sparkContext.broadcast([spelled.get(i, b"") for i in range(max(spelled) + 1)])
+    table = encoded.sparkSession.sparkContext.broadcast(spellings(model_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array(table.value, pa.binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join([table.value[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ") for ids in batch.column(ids_col).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, out_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, spell(batch.column(ids_col), spelled)], names=[*batch.schema.names, out_col])
 
     return encoded.mapInArrow(decode, with_columns(encoded, {out_col: "string"}))
