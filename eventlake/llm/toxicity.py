@@ -38,7 +38,7 @@ _STOP[[ord(c) for c in ".!?"]] = True
 class Tokens:
     """Words without the punctuation around them, in chains."""
 
-    words: Words
+    words: Words | None  # not kept while fitting
     features: np.ndarray  # one row per kind of feature
     chain_starts: np.ndarray
     chain_sizes: np.ndarray
@@ -164,16 +164,19 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     toxic = sample.column("toxic").to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return None
-    parts = [_tokens(b, "text") for b in slices(sample.select(["text"]).to_batches()[0])]
-    shift = np.cumsum([0] + [p.features.shape[1] for p in parts])
-    features = np.concatenate([p.features for p in parts], axis=1)
-    offsets = np.concatenate([[0], *[p.words.offsets[1:] + s for p, s in zip(parts, shift)]])
-    starts = np.concatenate([p.chain_starts + s for p, s in zip(parts, shift)])
-    chain_sizes = np.concatenate([p.chain_sizes for p in parts])
+    parts = []
+    for batch in slices(sample.select(["text"]).to_batches()[0]):
+        part = _tokens(batch, "text")
+        parts.append((part.features, part.words.offsets[1:], part.chain_starts, part.chain_sizes))
+    shift = np.cumsum([0] + [p[0].shape[1] for p in parts])
+    features = np.concatenate([p[0] for p in parts], axis=1)
+    offsets = np.concatenate([[0], *[p[1] + s for p, s in zip(parts, shift)]])
+    starts = np.concatenate([p[2] + s for p, s in zip(parts, shift)])
+    chain_sizes = np.concatenate([p[3] for p in parts])
     text = np.repeat(np.arange(len(toxic)), np.diff(offsets))
     truth = _label_tokens(features, text, toxic)
 
-    tokens = Tokens(parts[0].words, features, starts, chain_sizes)
+    tokens = Tokens(None, features, starts, chain_sizes)
     model = ToxicityModel(np.zeros(BUCKETS, np.float32), -3.0, np.ones((2, 2)), np.zeros(4))
     inner = np.ones(len(truth), bool)
     inner[starts] = False
