@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z: in Java, $ also matches before a final line break.
 # Sign, digits, then an optional fraction: the integer part is the amount.
-INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # dd/MM/yyyy H:mm:ss -- two-digit day and month, one- or two-digit hour.
-DAY_FIRST_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+DAY_FIRST_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 # yyyy-MM-dd HH:mm:ss, after ISO 'T' and 'Z' have been dropped.
-ISO_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+ISO_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def lenient_int(c: Column) -> Column:

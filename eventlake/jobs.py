@@ -24,7 +24,7 @@ from .operators import as_timestamp
 from .plans import arrivals, attendance, bronze, dashboard, gifts, gold, ingest, refresh, silver, weather
 from .sources import catalog, landing
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
-from .sources.lake import read_table, scratch_folder, spread_narrow
+from .sources.lake import read_table, scratch_folder
 
 GUESTS = "guest_checkins"
 INVITATIONS = "invitation_list"
@@ -65,7 +65,7 @@ def _invitations(spark, source_dir):
 
 
 def _payloads(spark, source_dir):
-    return spread_narrow(read_input(spark, source_dir, PAYLOADS))
+    return read_input(spark, source_dir, PAYLOADS)
 
 
 def silver_guests_frame(spark, source_dir, as_of=None) -> DataFrame:
@@ -341,10 +341,8 @@ def refresh_lake(
     """Rebuild and store every layer table under ``lake_root`` (default: a new
     folder below the session's checkpoint folder); returns row counts."""
     lake_root = lake_root or scratch_folder(spark, "lake")
-    # Bronze is written from these scans, and every later layer reads bronze:
-    # a narrow scan is spread here once so the stored layers are not narrow.
-    raw_g = spread_narrow(_guests(spark, source_dir))
-    raw_i = spread_narrow(_invitations(spark, source_dir))
+    raw_g = _guests(spark, source_dir)
+    raw_i = _invitations(spark, source_dir)
     raw_p = _payloads(spark, source_dir)
     stamp = pinned_as_of(as_of, raw_g, raw_i, raw_p)
     sides = read_input(spark, source_dir, SIDES)

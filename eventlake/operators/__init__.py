@@ -12,7 +12,7 @@ from .aggregates import (
     sum_avg,
 )
 from ..functions.parse import round_half_up
-from .joins import anti_match, attach_key_set, flag_match, join_top_ranked, key_set, reconcile, semi_match
+from .joins import anti_match, anti_match_hot, attach_key_set, flag_match, join_top_ranked, key_set, reconcile, semi_match
 from .relational import (
     as_timestamp,
     audit_columns,
@@ -28,6 +28,7 @@ from .windows import rank_by_frequency, running_total, sort_rows, top_k_per_grou
 
 __all__ = [
     "anti_match",
+    "anti_match_hot",
     "as_timestamp",
     "attach_key_set",
     "audit_columns",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -209,6 +209,14 @@ def fact_from_partials(partials: DataFrame) -> DataFrame:
     return sums.select(*out)
 
 
+def _daily_mean(name: str) -> Column:
+    """Rounded mean from exact sums; from double sums on a day with a reading too
+    large for them."""
+    n = F.sum(f"cnt_{name}")
+    exact = round_half_up(F.sum(f"sum_{name}") / n).cast("double")
+    return F.when(F.sum(f"fit_{name}") == n, exact).otherwise(round_half_up(F.sum(f"wide_{name}") / n))
+
+
 def daily_reading_summary(
     readings: DataFrame, date_col, dominant: str = "frequency", keys: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -225,9 +233,13 @@ def daily_reading_summary(
         F.count(F.lit(1)).alias("n"),
         F.min(t).alias("min_t"),
         F.max(t).alias("max_t"),
-        F.sum(t.cast(EXACT)).alias("sum_t"),
+        F.sum(t.try_cast(EXACT)).alias("sum_t"),
+        F.sum(t.cast("double")).alias("wide_t"),
+        F.count(t.try_cast(EXACT)).alias("fit_t"),
         F.count(t).alias("cnt_t"),
-        F.sum(h.cast(EXACT)).alias("sum_h"),
+        F.sum(h.try_cast(EXACT)).alias("sum_h"),
+        F.sum(h.cast("double")).alias("wide_h"),
+        F.count(h.try_cast(EXACT)).alias("fit_h"),
         F.count(h).alias("cnt_h"),
     )
     if dominant == "frequency":
@@ -237,8 +249,8 @@ def daily_reading_summary(
     return per_cond.groupBy(*keys, "date_key").agg(
         F.min("min_t").alias("min_temperature"),
         F.max("max_t").alias("max_temperature"),
-        round_half_up(F.sum("sum_t") / F.sum("cnt_t")).cast("double").alias("avg_temperature"),
-        round_half_up(F.sum("sum_h") / F.sum("cnt_h")).cast("double").alias("avg_humidity"),
+        _daily_mean("t").alias("avg_temperature"),
+        _daily_mean("h").alias("avg_humidity"),
         cond.alias("dominant_weather"),
     )
 

@@ -34,30 +34,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-# A scan is "narrow" when it has fewer splits than this (at the default
-# split size, at most about 2 GB); only such scans are ever spread, and to at
-# most SPREAD_PARTITIONS partitions.
-NARROW_SPLITS = 16
-SPREAD_PARTITIONS = 64
-
-
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread a small scan that has fewer splits than the cluster has cores.
-
-    A small table stored as one large row group is read by a single task,
-    and everything up to the first shuffle (here: unnesting each forecast
-    document into dozens of slots) runs on one core.  Only a scan with fewer
-    than ``NARROW_SPLITS`` splits and fewer splits than cores is
-    repartitioned; a large table always has more splits, so it is never
-    reshuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < min(cores, NARROW_SPLITS):
-        return df.repartition(min(cores, SPREAD_PARTITIONS))
-    return df
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A layer table.  With ``schema`` an empty folder reads as an empty table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -69,14 +69,3 @@ def test_layer_overview_sql_equals_a_direct_computation(spark, small_dir, scratc
     for day, (inv, att_n, share) in expected.items():
         assert got[day][:2] == (inv, att_n)
         assert (got[day][2] is None and share is None) or abs(got[day][2] - share) < 1e-9
-
-
-def test_only_narrow_scans_are_spread(spark, scratch):
-    from eventlake.sources.lake import NARROW_SPLITS, spread_narrow
-
-    spark.range(100).coalesce(1).write.parquet(f"{scratch}/one")
-    one = spark.read.parquet(f"{scratch}/one")
-    many = spark.range(0, 1000, numPartitions=NARROW_SPLITS * 4)
-    assert one.rdd.getNumPartitions() == 1
-    assert spread_narrow(one).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 64)
-    assert spread_narrow(many) is many
