@@ -109,13 +109,15 @@ class ToxicityModel:
 
 
 def _summary(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text: 1, its highest word probability, log of its expected toxic words, and their share."""
+    """Per text: 1, its highest word probability, log of its expected toxic words, and their share.
+
+    Words under one in five count for nothing, or a long text would gather them."""
     out = np.zeros((len(offsets) - 1, 4))
     out[:, 0] = 1
     sizes = np.diff(offsets)
     filled = np.flatnonzero(sizes)
     if len(filled):
-        total = np.add.reduceat(chances, offsets[filled])
+        total = np.add.reduceat(np.where(chances >= 0.2, chances, 0.0), offsets[filled])
         out[filled, 1] = np.maximum.reduceat(chances, offsets[filled])
         out[filled, 2] = np.log1p(total)
         out[filled, 3] = np.sqrt(total / sizes[filled])
