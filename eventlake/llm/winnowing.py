@@ -92,23 +92,25 @@ def successors(ids: DataFrame) -> DataFrame:
     return linked.join(F.broadcast(heads), "part").select("id", F.coalesce("next_id", "after").alias("next_id"))
 
 
-def with_next_tail(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, text, next_id, edited)``: each text, and the text with its last quarter
+def with_next_tail(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", about_next: Callable[[Column], Column] = F.length) -> DataFrame:
+    """``(id, text, edited, next_value)``: each text, and the text with its last quarter
     (rounded down) replaced by as many first characters of the next document.
+    ``next_value`` is ``about_next`` of the next document's text.
 
     The next document is the one with the next greater id, after the last the
-    first.  Of rows that repeat an id, the greatest text lends its beginning.  A NULL id
-    has no next document: its text loses the quarter."""
+    first; of rows that repeat an id, the one with the greatest beginning.  A NULL
+    id has no next document: its text loses the quarter.  Both joins meet the
+    texts by id in the same way, so that they are shuffled once."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sizes = materialize(texts.select("id", F.floor(F.length("text") / 4).cast("int").alias("quarter")), "text-quarters")
-    after = materialize(successors(sizes), "next-ids")
+    after = successors(sizes)
     needs = sizes.groupBy("id").agg(F.max("quarter").alias("need")).join(after, "id").select(F.col("next_id").alias("lender"), F.col("id").alias("borrower"), "need")
     needs = materialize(needs, "lent-quarters")
-    lent = texts.join(needs, texts["id"] == needs["lender"]).groupBy("borrower").agg(F.max(F.expr("left(text, need)")).alias("lent"))
-    lent = lent.join(after, lent["borrower"] == after["id"]).select("borrower", "lent", "next_id")
+    met = texts.join(needs, texts["id"].eqNullSafe(needs["lender"]))
+    lent = met.groupBy("borrower").agg(F.max(F.struct(F.expr("left(text, need)").alias("text"), about_next(F.col("text")).alias("value"))).alias("lent"))
     quarter = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 4) as int))"), F.coalesce(F.left("lent", quarter), F.lit("")))
-    return texts.join(lent, texts["id"] == lent["borrower"], "left").select("id", "text", "next_id", edited.alias("edited"))
+    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 4) as int))"), F.coalesce(F.left(F.col("lent")["text"], quarter), F.lit("")))
+    return texts.join(lent, texts["id"].eqNullSafe(lent["borrower"]), "left").select("id", "text", edited.alias("edited"), F.col("lent")["value"].alias("next_value"))
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 5, window: int = 16) -> DataFrame:
@@ -117,13 +119,9 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns ``(id, n_chars, edited_sha256, packed, edited_packed, near_edited,
     near_next)``, one row per row.  ``near_next`` compares with the next document's
     fingerprints (NULL id: with none).  NULL text counts as empty."""
-    changed = with_next_tail(docs, id_col, text_col)
-    printed = changed.select("id", "next_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                             packed_fingerprints(F.col("text"), gram, window).alias("packed"), packed_fingerprints(F.col("edited"), gram, window).alias("edited_packed"))
-    printed = materialize(printed, "fingerprints")
-    following = printed.groupBy(F.col("id").alias("following_id")).agg(F.max("packed").alias("following"))
-    joined = printed.join(following, printed["next_id"] == following["following_id"], "left")
-    own = hashes(F.col("packed"))
-    none = F.array().cast("array<bigint>")
-    return joined.select("id", "n_chars", "edited_sha256", "packed", "edited_packed", likeness(own, hashes(F.col("edited_packed"))).alias("near_edited"),
-                         likeness(own, hashes(F.coalesce("following", none))).alias("near_next"))
+    changed = with_next_tail(docs, id_col, text_col, lambda text: hashes(packed_fingerprints(text, gram, window)))
+    printed = changed.select("id", F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                             packed_fingerprints(F.col("text"), gram, window).alias("packed"), packed_fingerprints(F.col("edited"), gram, window).alias("edited_packed"), "next_value")
+    own, none = hashes(F.col("packed")), F.array().cast("array<bigint>")
+    return printed.select("id", "n_chars", "edited_sha256", "packed", "edited_packed", likeness(own, hashes(F.col("edited_packed"))).alias("near_edited"),
+                          likeness(own, F.coalesce("next_value", none)).alias("near_next"))
