@@ -143,5 +143,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hits = probes.groupBy("shard", "part").cogroup(arrays.groupBy("shard", "part")).applyInPandas(
         lambda left, right: _shared(left, right, min_documents), f"id {id_type}, text_key bigint, lines array<int>")
     drops = materialize(hits.groupBy("id", "text_key").agg(F.flatten(F.collect_set("lines")).alias("drop")), "line-drops")
+    # The lines to drop grow with the corpus: merged at every size, never broadcast.
+    drops = drops.hint("merge")
     marked = texts.join(drops, same_row(texts, drops), "left").select(texts["id"], "text", "drop")
     return marked.mapInArrow(_drop, f"id {id_type}, n_lines bigint, n_dropped bigint, kept_text string")
