@@ -15,8 +15,8 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 #: Texts are hashed in slices of about this many bytes, to bound memory.
 SLICE_BYTES = 2 << 20
@@ -65,6 +65,14 @@ def slices(batch: pa.RecordBatch, text_col: str = "text", limit: int = SLICE_BYT
         start = stop
 
 
+def part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each part start:end of ``data``, letter case kept."""
+    power, inverse = _powers(max(12, int(len(data) + 1).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 @dataclass
 class Words:
     """The words of several texts in order; text i has words offsets[i]:offsets[i + 1]."""
@@ -85,7 +93,7 @@ class Words:
 def words(texts: pa.Array) -> Words:
     data, begins = text_bytes(texts)
     n = len(data)
-    solid = ~_IS_SPACE[data]
+    solid = ~IS_SPACE[data]
     edge = np.zeros(n + 1, bool)
     edge[begins] = True
     opens, closes = solid.copy(), solid.copy()

@@ -10,9 +10,8 @@ rank within a length gets which place; every piece then looks up its own place.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,44 +19,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .hashing import slices
+from .hashing import IS_SPACE, part_hashes, slices, text_bytes
 from .tables import keyed_texts, materialize
 
-#: Unicode white space.  A text may be cut before white space that follows
-#: another character without changing how the byte-level tokenizer splits it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: First bytes of the UTF-8 forms that all Unicode white space beyond ASCII begins with.
+_WIDE_SPACE = (b"\xc2", b"\xe1\x9a", b"\xe2\x80", b"\xe2\x81", b"\xe3\x80")
 
 #: Distinct chunks whose ids a worker remembers.
 CACHE_CHUNKS = 400_000
 
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, list[int]] = {}
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        chunks = [_CHUNK.findall(text) for text in texts]
-        new = list({chunk for text in chunks for chunk in text if chunk not in known})
-        if len(known) + len(new) > CACHE_CHUNKS:
-            known.clear()
-            new = list({chunk for text in chunks for chunk in text})
-        known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [np.array([i for chunk in text for i in known[chunk]], np.uint32) for text in chunks]
-
-    return encode
+#: Chunks that are tokenised as one text.
+RUN_CHUNKS = 50
+
+
+def _chunks(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where chunks begin in texts laid end to end.
+
+    A text may be cut before ASCII white space that follows another character without
+    changing how the byte-level tokenizer splits it.  Characters that may be wider
+    white space do not count as others."""
+    space = IS_SPACE[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = space[1:] & ~space[:-1]
+    for lead in _WIDE_SPACE:
+        size = 2 if lead[0] < 0xE0 else 3
+        same = np.ones(max(0, len(data) - size), bool)
+        for k, byte in enumerate(lead):
+            same &= data[k : k + len(same)] == byte
+        cut[np.flatnonzero(same) + size] = False
+    cut[begins] = True
+    return np.flatnonzero(cut[:-1])
+
+
+class _Encoder:
+    """Token ids of texts.  Every distinct chunk is tokenised once and remembered."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        # A byte-level token is written with one character for each byte.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def learn(self, keys: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray, inner: np.ndarray) -> None:
+        """Tokenise the chunks start:end of ``raw``.  ``inner`` ones, which neither open nor
+        close a text, keep their ids when laid end to end, so they go in long runs."""
+        order = np.argsort(inner, kind="stable")
+        parts = [raw[a:b].decode() for a, b in zip(starts[order].tolist(), ends[order].tolist())]
+        alone = len(parts) - int(inner.sum())
+        runs = parts[:alone] + ["".join(parts[i : i + RUN_CHUNKS]) for i in range(alone, len(parts), RUN_CHUNKS)]
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, np.uint32), *ids])
+        stops = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum((ends - starts)[order])) + 1
+        begins = np.append(0, stops)[:-1]
+        keys = np.concatenate([self.keys, keys[order]])
+        by_key = np.argsort(keys, kind="stable")
+        self.keys = keys[by_key]
+        self.begins = np.concatenate([self.begins, begins + len(self.ids)])[by_key]
+        self.sizes = np.concatenate([self.sizes, stops - begins])[by_key]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        data, begins = text_bytes(texts)
+        if not len(data):
+            return [np.empty(0, np.uint32)] * len(texts)
+        starts = _chunks(data, begins)
+        ends = np.append(starts[1:], len(data))
+        keys, first, which = np.unique(part_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        new = np.searchsorted(self.keys, keys, "left") == np.searchsorted(self.keys, keys, "right")
+        if len(self.keys) + new.sum() > CACHE_CHUNKS:
+            self.forget()
+            new[:] = True
+        edge = np.zeros(len(data) + 1, bool)
+        edge[begins] = True
+        a, b = starts[first[new]], ends[first[new]]
+        self.learn(keys[new], data.tobytes(), a, b, ~(edge[a] | edge[b]))
+
+        at = np.searchsorted(self.keys, keys)[which]
+        sizes = self.sizes[at]
+        stops = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(self.begins[at] - stops[:-1], sizes) + np.arange(stops[-1])]
+        return np.split(ids, stops[np.searchsorted(starts, begins[1:-1])])
+
+
+_encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    encode = _encoder(path)
+    encode = _encoder(path).encode
     for whole in batches:
         for batch in slices(whole):
             rows, out = [], {"piece": [], "start": [], "length": [], "ids_crc32": [], "ids": []}
-            for row, ids in enumerate(encode(batch.column("text").to_pylist())):
+            for row, ids in enumerate(encode(batch.column("text"))):
                 ids = np.append(ids, np.uint32(end_id))
                 first = (len(ids) - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,17 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert [got[i].category for i in range(len(captures))] == [c for _, _, c in captures]
     assert all(got[i].blocked == (c is not None) for i, (_, _, c) in enumerate(captures))
     assert not any(r.blocked for r in url_filter.filter_captures(pages, listed.limit(0)).collect())
+
+
+def test_chunked_tokenisation_equals_the_tokenizer():
+    """Texts made up of odd spaces, letters of several scripts and a special token."""
+    from tokenizers import Tokenizer
+
+    path = _file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    signs = ["a", "b", "'s", "é", "中", "ж", "。", "　", " ", "\xa0", "\x85", "\x1c", "”", " ", " ", "\n", "\t", "12", ".", "<|endoftext|>", "😀"]
+    pick = random.Random(5)
+    texts = ["", " ", *("".join(pick.choices(signs, k=pick.randrange(20))) for _ in range(5000))]
+    found = packing._Encoder(path).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
