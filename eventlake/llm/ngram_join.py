@@ -230,7 +230,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     grouped = clusters.withColumnRenamed("root", "cluster").join(sets.select("node", "first", "grams"), "node")
     loads = grouped.groupBy("cluster").agg(F.ceil(F.sum("grams") / BLOCK_GRAMS).alias("blocks"))
     wanted = grouped.join(loads, "cluster").select("node", "cluster", "blocks", F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key"))
-    wanted = materialize(wanted, "ngram-clusters")
+    # They grow with the corpus: merged with the texts at every size, never broadcast.
+    wanted = materialize(wanted, "ngram-clusters").hint("merge")
     found = texts.join(wanted, same_row(texts, wanted)).select("node", "cluster", "blocks", "text").dropDuplicates(["node"])
     checked = _in_blocks(found, "cluster").mapInArrow(lambda b: _verify(b, n, threshold), "node bigint, links bigint, root bigint")
     checked = materialize(checked, "ngram-links")
