@@ -21,10 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import as_timestamp
-from .plans import arrivals, attendance, bronze, dashboard, gifts, gold, ingest, refresh, silver, weather
+from .plans import (
+    arrivals, attendance, bronze, dashboard, gifts, gold, ingest, invitations, outlook, publish, refresh, silver, weather,
+)
 from .sources import catalog, landing
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
-from .sources.lake import read_table, scratch_folder
+from .sources.lake import overwrite_parquet, read_parquet, read_table, scratch_folder
+from .streaming import incremental
 
 GUESTS = "guest_checkins"
 INVITATIONS = "invitation_list"
@@ -53,6 +56,14 @@ def resolve_as_of(as_of, *landed: DataFrame) -> Column:
     return newest_landing(*landed) if as_of is None else as_timestamp(as_of)
 
 
+def stored(spark: SparkSession, rows: DataFrame, table_dir: str | None, name: str) -> DataFrame:
+    """``rows`` as stored in ``table_dir``, which they replace whole (default: a new
+    folder below the checkpoint folder)."""
+    path = table_dir or scratch_folder(spark, name)
+    overwrite_parquet(rows, path)
+    return read_parquet(spark, path, rows.schema)
+
+
 # ------------------------------------------------------------------- silver
 
 
@@ -141,6 +152,10 @@ def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_location(silver_locations(spark, source_dir))
 
 
+def dim_calendar(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    return stored(spark, gold.dim_calendar(silver_guests_frame(spark, source_dir)), table_dir, "calendar")
+
+
 def dim_observed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_observed_dates(silver_guests_frame(spark, source_dir))
 
@@ -230,6 +245,10 @@ def approx_gift_quantiles_daily(spark: SparkSession, source_dir: str) -> DataFra
     return gifts.approx_gift_quantiles_daily(silver_guests_frame(spark, source_dir))
 
 
+def gift_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gifts.gift_restatements(_guests(spark, source_dir))
+
+
 def guests_by_address(spark: SparkSession, source_dir: str) -> DataFrame:
     return gifts.guests_by_address(silver_guests_frame(spark, source_dir))
 
@@ -242,6 +261,14 @@ def walk_in_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
     return attendance.walk_in_checkins(_guests(spark, source_dir), silver_invitations_frame(spark, source_dir))
 
 
+def match_walk_ins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invitations.match_walk_ins(_guests(spark, source_dir), _invitations(spark, source_dir))
+
+
+def invitation_history(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    return stored(spark, invitations.invitation_history(_invitations(spark, source_dir)), table_dir, "invitation-history")
+
+
 def invitation_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return attendance.invitation_usage(*sheets_frames(spark, source_dir))
 
@@ -282,12 +309,22 @@ def checkin_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.checkin_quality_report(_guests(spark, source_dir))
 
 
-def quarantine_bad_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.quarantine_bad_checkins(_guests(spark, source_dir))
+def quarantine_bad_checkins(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store bad check-ins in ``quarantine`` and the others, cleaned, in ``silver`` below
+    ``lake_dir`` (default: a new folder); returns the stored quarantine."""
+    root = lake_dir or scratch_folder(spark, "checked-checkins")
+    raw = _guests(spark, source_dir)
+    bad, _ = publish.route_checkins(raw, f"{root}/quarantine", f"{root}/silver", resolve_as_of(None, raw))
+    return read_parquet(spark, f"{root}/quarantine", bad.schema)
 
 
-def latest_forecast_per_slot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weather.latest_forecast_per_slot(_payloads(spark, source_dir))
+def latest_forecast_per_slot(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the documents into the stored current forecast (default: a new table)
+    and return it."""
+    path = table_dir or scratch_folder(spark, "current-forecast")
+    documents = _payloads(spark, source_dir)
+    incremental.merge_latest_forecast(spark, documents, path)
+    return read_parquet(spark, path, weather.latest_forecast_per_slot(documents).schema).drop("bucket")
 
 
 def forecast_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,8 +335,22 @@ def daily_weather_by_village(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.daily_weather_by_village(_payloads(spark, source_dir))
 
 
-def quarantine_bad_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weather.quarantine_bad_payloads(_payloads(spark, source_dir))
+def quarantine_bad_payloads(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    return stored(spark, weather.quarantine_bad_payloads(_payloads(spark, source_dir)), table_dir, "bad-payloads")
+
+
+def forecast_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weather.forecast_reliability(_payloads(spark, source_dir))
+
+
+def area_outlook(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    found = outlook.area_outlook(read_input(spark, source_dir, RESPONSES), read_input(spark, source_dir, AREAS))
+    return stored(spark, found, table_dir, "area-outlook")
+
+
+def arrivals_in_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    forecast = weather.latest_forecast_per_slot(_payloads(spark, source_dir))
+    return outlook.arrivals_in_weather(silver_guests_frame(spark, source_dir), forecast)
 
 
 def weather_condition_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
     date_names,
     date_parts,
-    date_series,
     digest_key,
     lenient_double,
     parse_local_timestamp,
     weekend_flag,
 )
+from ..functions.dates import as_date
 from ..operators import attach_key_set, frequency_order, round_half_up
 from . import sqltext as q
 from .bronze import BRONZE_FORECAST_SQL
@@ -59,9 +59,12 @@ def calendar_columns(days: DataFrame, col: str = "date_key") -> DataFrame:
     )
 
 
-def dim_calendar(spark: SparkSession, start=DEFAULT_CALENDAR[0], end=DEFAULT_CALENDAR[1]) -> DataFrame:
-    """One row per day, both ends included (2,191 rows by default)."""
-    return calendar_columns(date_series(spark, start, end))
+def dim_calendar(guests: DataFrame, start=DEFAULT_CALENDAR[0], end=DEFAULT_CALENDAR[1]) -> DataFrame:
+    """One row per day, both ends included (2,191 rows by default).  An arrival
+    outside the range moves that end to the day of arrival."""
+    day = F.to_date("arrived_at")
+    ends = guests.agg(F.least(as_date(start), F.min(day)).alias("start"), F.greatest(as_date(end), F.max(day)).alias("end"))
+    return calendar_columns(ends.select(F.explode(F.sequence("start", "end")).alias("date_key")))
 
 
 def dim_observed_dates(guests: DataFrame) -> DataFrame:
@@ -319,6 +322,18 @@ SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(month(date_key) A
 FROM (SELECT DISTINCT CAST(arrived_at AS DATE) AS date_key FROM ({silver_guests_sql(_GUEST_AS_OF)}) WHERE arrived_at IS NOT NULL)
 """
 
+DIM_CALENDAR_SQL = f"""
+WITH ends AS (SELECT least(DATE '{DEFAULT_CALENDAR[0]}', min(CAST(arrived_at AS DATE))) AS a,
+                greatest(DATE '{DEFAULT_CALENDAR[1]}', max(CAST(arrived_at AS DATE))) AS z FROM ({silver_guests_sql(_GUEST_AS_OF)})),
+d AS (SELECT CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS date_key FROM ends)
+SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(quarter(date_key) AS INTEGER) AS quarter,
+  CAST(month(date_key) AS INTEGER) AS month, CAST(day(date_key) AS INTEGER) AS day_of_month,
+  CAST(dayofweek(date_key) + 1 AS INTEGER) AS day_of_week, monthname(date_key) AS month_name,
+  left(monthname(date_key), 3) AS month_name_short, dayname(date_key) AS day_name, left(dayname(date_key), 3) AS day_name_short,
+  CASE WHEN dayofweek(date_key) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS weekend_flag
+FROM d
+"""
+
 
 def fact_attendance_sql(as_of_sql: str) -> str:
     return f"""

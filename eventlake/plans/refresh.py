@@ -109,7 +109,7 @@ def refresh_lake(
         "dim_invitation": lambda: gold.dim_invitation(s["silver_invitations"]),
         "dim_weather": lambda: gold.dim_weather(s["silver_weather"]),
         "dim_location": lambda: gold.dim_location(s["silver_locations"]),
-        "dim_calendar": lambda: gold.dim_calendar(spark, *calendar),
+        "dim_calendar": lambda: gold.dim_calendar(s["silver_guests"], *calendar),
         "fact_attendance": lambda: gold.fact_attendance(s["silver_invitations"], s["silver_guests"]),
         "fact_hourly_arrivals": lambda: gold.fact_hourly_arrivals(s["silver_guests"]),
         "fact_gifts": lambda: gold.fact_gifts(s["silver_guests"], sides),
@@ -174,7 +174,7 @@ REFRESH_LAKE_SQL = " UNION ALL ".join(
         _count("dim_invitation", BRONZE_INVITATIONS_SQL),
         _count("dim_weather", silver.silver_weather_sql(_ALL_AS_OF)),
         _count("dim_location", silver.silver_locations_sql(_ALL_AS_OF)),
-        _count("dim_calendar", "SELECT * FROM generate_series(DATE '2025-01-01', DATE '2030-12-31', INTERVAL 1 DAY)"),
+        _count("dim_calendar", gold.DIM_CALENDAR_SQL),
         _count("fact_attendance", gold.fact_attendance_sql(_ALL_AS_OF)),
         _count("fact_hourly_arrivals", FACT_HOURLY_ARRIVALS_SQL),
         _count("fact_gifts", FACT_GIFTS_SQL),

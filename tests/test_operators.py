@@ -104,7 +104,7 @@ def test_dates(spark):
     got = df.select(*parts.values(), *names.values(), weekend_flag(F.col("d"))).first()
     assert tuple(got) == (2026, 1, 3, 7, 7, "March", "Mar", "Saturday", "Sat", "Weekend")
     assert date_series(spark, "2026-03-01", "2026-03-03").count() == 3
-    calendar = dim_calendar(spark)
+    calendar = dim_calendar(spark.createDataFrame([], "arrived_at timestamp_ntz"))
     assert calendar.count() == 2191
     assert calendar.agg(F.min("date_key"), F.max("date_key")).first()[:] == (dt.date(2025, 1, 1), dt.date(2030, 12, 31))
 
