@@ -22,8 +22,8 @@ TOXIC = 0.7
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that score as toxic; learns from the labelled ones among them."""
-    labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labelled = toxicity.label_texts(docs, read_table(spark, source_dir, "labels"))
+    model = toxicity.fit_toxicity(labelled, key_col="text_key")
     return toxicity.score_toxicity(docs, model, prefix="__toxicity").where(f"__toxicity < {TOXIC}").select(*docs.columns)
 
 

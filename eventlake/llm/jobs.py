@@ -46,7 +46,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document with its offending spans, learned from two of three folds."""
     docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
     held_out = fold(F.col("doc_id"), 3) == 1
-    model = toxicity.fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.label_texts(docs.where(~held_out), labels), key_col="text_key")
     found = toxicity.score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), F.col("toxicity_spans").alias("spans"))
 

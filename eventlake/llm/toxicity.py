@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import Words, slices, text_bytes, words
@@ -153,16 +153,35 @@ def _label_tokens(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) ->
     return found & toxic[text]
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", texts_per_label: int = 1500, rounds: int = 60) -> ToxicityModel | None:
+def label_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """``(text, text_key, toxic)`` of the labelled documents.
+
+    Texts are hashed before the join, so counting different ones shuffles no texts."""
+    texts = docs.select(id_col, F.col(text_col).alias("text"), _text_key(F.col(text_col)).alias("text_key"))
+    return texts.join(labels.select(id_col, F.col(label_col).alias("toxic")), id_col).drop(id_col)
+
+
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", texts_per_label: int = 1500, rounds: int = 60, key_col: str | None = None) -> ToxicityModel | None:
     """Learn from about ``texts_per_label`` different texts of each label (0, 1),
-    picked by a hash of the text.  None when a label has no text."""
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    picked by a hash of the text.  None when a label has no text.
+
+    ``key_col`` names the hash where :func:`label_texts` has added it."""
+    key = F.col(key_col) if key_col else _text_key(F.col(text_col))
+    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), key.alias("key"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    # Copies count once, as they are drawn once.
+    different = rows.select("toxic", "key").distinct()
+    sizes = {r["toxic"]: r["n"] for r in different.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
-    rate = F.when(F.col("toxic") == 1, texts_per_label / sizes[1]).otherwise(texts_per_label / sizes[0])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(draw < rate).dropDuplicates(["text", "toxic"]).toArrow().combine_chunks()
+    rates = {label: texts_per_label / n for label, n in sizes.items()}
+    draw = F.pmod("key", F.lit(1_000_000)) / 1_000_000
+    # The first condition needs no label, so it holds back texts before a join with the labels.
+    drawn = rows.where(draw < max(rates.values())).where(draw < F.when(F.col("toxic") == 1, rates[1]).otherwise(rates[0]))
+    sample = drawn.dropDuplicates(["text", "toxic"]).toArrow().combine_chunks()
     toxic = sample.column("toxic").to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return None
@@ -196,7 +215,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         move_speed += slope**2
         logs += 0.2 * slope / np.sqrt(move_speed)
     model.moves = np.exp(logs)
-    # The sample holds both labels alike; weights restore their true shares.
+    # The sample holds both labels alike; weights restore their true shares of the different texts.
     summary = _summary(model.chances(tokens), offsets)
     share = np.where(toxic, sizes[1] / toxic.sum(), sizes[0] / (~toxic).sum())
     model.document = _logistic(summary, toxic.astype(float), share / share.mean())

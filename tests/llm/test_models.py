@@ -66,6 +66,17 @@ def test_toxicity_of_held_out_documents(spark):
     assert len(odd) == len(ODD) and all(0 <= r.toxicity < 0.7 and not r.toxicity_spans for r in odd)
 
 
+def test_copies_do_not_crowd_out_other_toxic_texts(spark):
+    # Invented texts: "grobnak" stands for an offensive word.  One toxic text has 60,000 copies.
+    number = F.when(F.col("id") < 60_000, 0).otherwise(F.col("id"))
+    toxic = (F.col("id") < 60_040).cast("int")
+    text = F.concat(F.lit("plain words number "), number.cast("string"), F.when(toxic == 1, " you grobnak").otherwise(" you there"))
+    model = toxicity.fit_toxicity(spark.range(60_400).select(text.alias("text"), toxic.alias("toxic")))
+    new = spark.createDataFrame([("other words and a grobnak",), ("other words and a friend",)], "text string")
+    bad, good = (r.toxicity for r in toxicity.score_toxicity(new, model).collect())
+    assert bad >= 0.7 > 0.3 > good
+
+
 def test_marginals_equal_enumeration():
     odds, moves = np.array([0.5, 3.0, 0.2]), np.array([[2.0, 0.5], [0.7, 1.5]])
     weights = {}
