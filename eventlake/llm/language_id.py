@@ -164,21 +164,25 @@ def _count(group: pd.DataFrame) -> pd.DataFrame:
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 1500) -> LanguageModel | None:
     """Learn from about ``texts_per_language`` different texts of each language,
-    picked by a hash of the text; a tenth of them set the rejection limits.
+    picked by a hash of the text; a tenth of them set the rejection limits, but
+    every language keeps a text to learn from.
 
     Rows with NULL text or language are left out; None when no text is left."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null and text rlike '\\\\p{L}'")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # Copies count once, as they are drawn once.
+    different = rows.select("lang", F.xxhash64("text").alias("key")).distinct()
+    draw = lambda key: F.pmod(key, F.lit(1_000_000))
+    sizes = different.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw(F.col("key"))).alias("lowest")).orderBy("lang").collect()
     if not sizes:
         return None
-    rates = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, texts_per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    picked = rows.where(draw < rates[F.col("lang")]).dropDuplicates(["text", "lang"])
-    picked = picked.withColumn("check", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0)
+    rates = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["n"]))])
+    lowest = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], r["lowest"])])
+    drawn = draw(F.xxhash64("text"))
+    first = drawn == lowest[F.col("lang")]
+    picked = rows.where(first | (drawn / 1_000_000 < rates[F.col("lang")])).dropDuplicates(["text", "lang"])
+    picked = picked.withColumn("check", ~first & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0))
     held = picked.where("check").toPandas()
     counted = picked.where("not check").groupBy("lang").applyInPandas(_count, "lang string, grams binary, counts binary").toPandas().sort_values("lang")
-    if counted.empty:
-        counted = _count(held).groupby("lang").first().reset_index()
     languages = counted["lang"].tolist()
     own = [np.frombuffer(g, np.uint32).reshape(-1, ORDER) for g in counted["grams"]]
     grams, at = np.unique(np.concatenate(own), axis=0, return_inverse=True)

@@ -38,6 +38,17 @@ def test_languages_of_held_out_documents(spark):
     assert all(0 <= r.language_score <= 1 for r in odd)
 
 
+def test_every_language_is_learned(spark):
+    # Invented texts: forty languages of one text each, and one language where a text has 20,000 copies.
+    few = spark.range(40).select(F.concat(F.lit("word "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"), F.col("id").cast("string").alias("lang"))
+    assert len(language_id.fit_languages(few).languages) == 40
+    number = F.greatest(F.col("id") - 20_000, F.lit(0))
+    letters = F.translate(number.cast("string"), "0123456789", "abcdefghij")
+    many = spark.range(20_200).select(F.concat(F.lit("common "), letters).alias("text"), F.lit("x").alias("lang"))
+    model = language_id.fit_languages(many, texts_per_language=1000)
+    assert np.isfinite(model.limit).all()  # set only from five or more texts
+
+
 def test_language_model_probabilities_sum_to_one():
     grams = np.unique(np.random.default_rng(3).integers(97, 101, (200, language_id.ORDER), np.uint32), axis=0)
     levels = language_id.kneser_ney(grams, np.arange(2 * len(grams)).reshape(-1, 2) % 5)
