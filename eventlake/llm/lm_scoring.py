@@ -24,9 +24,6 @@ from .tables import materialize
 CHUNK_CHARS = 4_000_000
 CHUNKS_PER_SHARD = 4
 
-#: One chunk in so many lends its training texts to the fitting of the weights.
-FIT_CHUNKS = 8
-
 #: Classes of contexts by the binary logarithm of their count, and width, in
 #: nats, of the classes of estimates that the weights are fitted on.
 BUCKETS = 24
@@ -185,9 +182,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     sums = answers.where("kind = 0").agg(F.sum("total"), F.sum("different")).first()
     total, different = int(sums[0] or 0), int(sums[1] or 0)
 
-    some = F.col("chunk") % FIT_CHUNKS == 0
-    lent, told = placed.where(some), answers.where(some)
-    classes = lent.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(lambda t, a: _classes(t, a, known, total), "bucket bigint, pair bigint, alone bigint, tokens bigint")
+    classes = placed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda t, a: _classes(t, a, known, total), "bucket bigint, pair bigint, alone bigint, tokens bigint")
     classes = classes.groupBy("bucket", "pair", "alone").agg(F.sum("tokens")).toPandas().to_numpy(np.int64)
     weights = fit_weights(classes, different)
 

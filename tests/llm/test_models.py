@@ -113,6 +113,15 @@ def test_scores_follow_direct_counts(spark):
     assert lm_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_chunks(spark, monkeypatch):
+    docs = _docs(spark).where("doc_id % 10 = 0").select("doc_id", "text")
+    score = lambda: {r.id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+    whole = score()
+    monkeypatch.setattr(lm_scoring, "CHUNK_CHARS", sum(len(r.text or "") for r in docs.collect()) // 12)
+    parts = score()
+    assert whole.keys() == parts.keys() and all(math.isclose(whole[k], parts[k], rel_tol=1e-9) for k in whole)
+
+
 def test_packed_keys_come_back():
     keys = np.unique(np.random.default_rng(2).integers(0, 2**64, 5000, np.uint64))
     assert (lm_scoring.unpack_sorted(lm_scoring.pack_sorted(keys)) == keys).all()
