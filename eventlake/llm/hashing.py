@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
+_STEP = 0xD6E8FEB86659FD93
+#: Masks that keep the first 0 to 8 bytes of a block.
+_LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -31,17 +32,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, 2**bits of each."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        run = np.full(1 << bits, base, np.uint64)
-        run[0] = 1
-        out.append(np.multiply.accumulate(run))
-    return out[0], out[1]
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts end to end, and where each begins (NULL: empty)."""
     texts = texts.fill_null("") if texts.null_count else texts
@@ -66,11 +56,23 @@ def slices(batch: pa.RecordBatch, text_col: str = "text", limit: int = SLICE_BYT
 
 
 def part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each part start:end of ``data``, letter case kept."""
-    power, inverse = _powers(max(12, int(len(data) + 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """Hash of each part start:end of ``data``, letter case kept.
+
+    A part is read in blocks of eight bytes.  Each block is mixed with its place in
+    the part before the sum, so no regular pattern of letters cancels out."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sizes = (ends - starts).astype(np.int64)
+    blocks = np.maximum((sizes + 7) // 8, 1)
+    first = np.cumsum(blocks) - blocks
+    place = np.arange(int(blocks.sum())) - np.repeat(first, blocks)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    windows = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    left = np.minimum(np.repeat(sizes, blocks) - 8 * place, 8)
+    values = windows[np.repeat(starts, blocks) + 8 * place] & _LOW_BYTES[left]
+    place = place.astype(np.uint64)
+    sums = np.add.reduceat(mix(mix(values + place * np.uint64(_BASE)) ^ (place + np.uint64(1)) * np.uint64(_STEP)), first)
+    return mix(sums ^ sizes.astype(np.uint64) * np.uint64(_BASE))
 
 
 @dataclass
@@ -82,12 +84,11 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     text_starts: np.ndarray
-    _sums: np.ndarray
-    _inverse: np.ndarray
+    _lower: np.ndarray
 
     def part(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Hash of the bytes first:last of the slice."""
-        return mix((self._sums[last] - self._sums[first]) * self._inverse[first])
+        """Hash of the bytes first:last of the slice, A-Z as a-z."""
+        return part_hashes(self._lower, first, last)
 
 
 def words(texts: pa.Array) -> Words:
@@ -100,15 +101,8 @@ def words(texts: pa.Array) -> Words:
     opens[1:] &= ~solid[:-1] | edge[1:n]
     closes[:-1] &= ~solid[1:] | edge[1:n]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    lower = data.astype(np.uint64)
-    lower += np.uint64(1)
-    lower[(data >= 65) & (data <= 90)] += np.uint64(32)
-    power, inverse = _powers(max(12, int(n + 1).bit_length()))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(lower * power[:n], out=sums[1:])
-    out = Words(np.empty(0, np.uint64), np.searchsorted(starts, begins), starts, ends, begins, sums, inverse)
-    out.hashes = out.part(starts, ends)
-    return out
+    lower = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    return Words(part_hashes(lower, starts, ends), np.searchsorted(starts, begins), starts, ends, begins, lower)
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
