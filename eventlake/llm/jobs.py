@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.lake import read_table
-from . import exact_dedup, language_id, line_dedup, lm_scoring, ngram_join, packing, subword_lattice, toxicity, winnowing
+from . import byte_pairs, exact_dedup, filter_audit, language_id, line_dedup, lm_scoring, merkle, ngram_join, packing, subword_lattice, toxicity, winnowing
 from .tables import fold
 
 
@@ -81,3 +81,32 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     found = winnowing.compare_with_edits(read_table(spark, source_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", winnowing.as_text(F.col("packed")).alias("fingerprint"),
                         winnowing.as_text(F.col("edited_packed")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Digests of the token ids of every document, and of the text that they decode to."""
+    path = _tokenizer(tokenizer_path, "byte_bpe_50k.json")
+    found = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, source_dir, "documents"), path), path)
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds.
+
+    To show that a change is noticed, the rows whose id has a CRC-32 that 7 divides are
+    checked with ``n_chars`` one higher than stored."""
+    docs = read_table(spark, source_dir, "documents")
+    before, after = ("doc_id", "source", "lang"), ("text",)
+    digest = merkle.row_digest(*map(F.col, (*before, "n_chars", *after)))
+    changed = merkle.row_digest(*map(F.col, before), F.col("n_chars").cast("bigint") + 1, *map(F.col, after))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", digest.alias("digest"), F.when(altered, changed).alias("altered"))
+    found = merkle.prove(merkle.build_manifest(rows, tree_col="lang", id_col="doc_id"), claim=F.coalesce("altered", "digest"))
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", "verified")
