@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from .operators import as_timestamp
 from .plans import (
-    arrivals, attendance, bronze, dashboard, gifts, gold, ingest, invitations, outlook, publish, refresh, silver, weather,
+    arrivals, attendance, bronze, dashboard, drift, gifts, gold, ingest, invitations, outlook, publish, refresh, silver, weather,
 )
 from .sources import catalog, landing
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
 from .sources.lake import overwrite_parquet, read_parquet, read_table, scratch_folder
-from .streaming import incremental
+from .sources.store import Store
+from .streaming import catch_up, incremental
 
 GUESTS = "guest_checkins"
 INVITATIONS = "invitation_list"
@@ -322,9 +323,8 @@ def latest_forecast_per_slot(spark: SparkSession, source_dir: str, table_dir: st
     """Merge the documents into the stored current forecast (default: a new table)
     and return it."""
     path = table_dir or scratch_folder(spark, "current-forecast")
-    documents = _payloads(spark, source_dir)
-    incremental.merge_latest_forecast(spark, documents, path)
-    return read_parquet(spark, path, weather.latest_forecast_per_slot(documents).schema).drop("bucket")
+    incremental.merge_latest_forecast(spark, _payloads(spark, source_dir), path)
+    return incremental.read_merged(spark, path)
 
 
 def forecast_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,6 +339,10 @@ def quarantine_bad_payloads(spark: SparkSession, source_dir: str, table_dir: str
     return stored(spark, weather.quarantine_bad_payloads(_payloads(spark, source_dir)), table_dir, "bad-payloads")
 
 
+def forecast_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drift.forecast_schema_drift(read_input(spark, source_dir, RESPONSES))
+
+
 def forecast_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.forecast_reliability(_payloads(spark, source_dir))
 
@@ -400,6 +404,27 @@ def refresh_lake(
     return refresh.refresh_lake(spark, lake_root, raw_g, raw_i, raw_p, sides, stamp, calendar)
 
 
+def catch_up_lake(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bring the stored tables under ``lake_root`` (default: a new folder below the
+    checkpoint folder) up to date with the inputs, one run per landing day that is not
+    taken yet; returns the log of all runs."""
+    root = lake_root or scratch_folder(spark, "caught-up-lake")
+    landed = {"guests": _guests(spark, source_dir), "invitations": _invitations(spark, source_dir), "forecasts": _payloads(spark, source_dir)}
+    positions = catch_up.positions(spark, root)
+    days = [rows.where(F.col("landed_at") >= as_timestamp(positions.get(source, "0001-01-01"))).select(F.to_date("landed_at")).distinct() for source, rows in landed.items()]
+    for day in sorted(day for day, in reduce(DataFrame.union, days).distinct().collect()) or [dt.date.min]:
+        catch_up.catch_up(spark, root, landed, read_input(spark, source_dir, SIDES), dt.datetime.combine(day, dt.time.max))
+    return catch_up.read_log(spark, root)
+
+
+def publish_gold_tables(spark: SparkSession, source_dir: str, lake_root: str | None = None, as_of=None) -> DataFrame:
+    """Publish new gold tables under ``lake_root`` (default: a new folder below the
+    checkpoint folder) if they pass their checks; returns the checks."""
+    landed = _guests(spark, source_dir), _invitations(spark, source_dir), _payloads(spark, source_dir)
+    store = Store(spark, lake_root or scratch_folder(spark, "gold"))
+    return publish.publish_gold_tables(store, *landed, read_input(spark, source_dir, SIDES), pinned_as_of(as_of, *landed))
+
+
 def declare_lake_tables(spark: SparkSession, lake_root: str, schema_prefix: str = "lake_") -> DataFrame:
     """Declare every stored table of ``lake_root`` in the catalog, typed by
     the stored files, one schema per layer."""

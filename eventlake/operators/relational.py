@@ -41,7 +41,10 @@ def filter_contains(df: DataFrame, col: str | Column, text: str) -> DataFrame:
 
 
 def as_timestamp(value) -> Column:
-    """A run time given as text, datetime or Column, as a zone-less timestamp."""
+    """A run time given as text, datetime or Column, as a zone-less timestamp; None is
+    NULL, the run time of inputs in which nothing has landed."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):

@@ -8,6 +8,7 @@ only ever reads the folders of earlier layers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -59,6 +60,21 @@ def stored_path(root: str, name: str) -> str:
     return table_path(root, t.layer, t.folder)
 
 
+def gold_builders(s: dict[str, DataFrame], sides: DataFrame, calendar: tuple[str, str]) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each gold table from the silver tables ``s``."""
+    return {
+        "dim_guest": lambda: gold.dim_guest(s["silver_guests"]),
+        "dim_invitation": lambda: gold.dim_invitation(s["silver_invitations"]),
+        "dim_weather": lambda: gold.dim_weather(s["silver_weather"]),
+        "dim_location": lambda: gold.dim_location(s["silver_locations"]),
+        "dim_calendar": lambda: gold.dim_calendar(s["silver_guests"], *calendar),
+        "fact_attendance": lambda: gold.fact_attendance(s["silver_invitations"], s["silver_guests"]),
+        "fact_hourly_arrivals": lambda: gold.fact_hourly_arrivals(s["silver_guests"]),
+        "fact_gifts": lambda: gold.fact_gifts(s["silver_guests"], sides),
+        "fact_daily_weather": lambda: gold.fact_daily_weather(s["silver_weather"], s["silver_locations"]),
+    }
+
+
 def refresh_lake(
     spark: SparkSession,
     lake_root: str,
@@ -104,17 +120,7 @@ def refresh_lake(
         "silver_weather": lambda: silver.silver_weather(b["bronze_forecast"], stamp),
         "silver_locations": lambda: silver.silver_locations(b["bronze_forecast"], stamp),
     })
-    layer({
-        "dim_guest": lambda: gold.dim_guest(s["silver_guests"]),
-        "dim_invitation": lambda: gold.dim_invitation(s["silver_invitations"]),
-        "dim_weather": lambda: gold.dim_weather(s["silver_weather"]),
-        "dim_location": lambda: gold.dim_location(s["silver_locations"]),
-        "dim_calendar": lambda: gold.dim_calendar(s["silver_guests"], *calendar),
-        "fact_attendance": lambda: gold.fact_attendance(s["silver_invitations"], s["silver_guests"]),
-        "fact_hourly_arrivals": lambda: gold.fact_hourly_arrivals(s["silver_guests"]),
-        "fact_gifts": lambda: gold.fact_gifts(s["silver_guests"], sides),
-        "fact_daily_weather": lambda: gold.fact_daily_weather(s["silver_weather"], s["silver_locations"]),
-    })
+    layer(gold_builders(s, sides, calendar))
 
     return stored_row_counts(spark, lake_root)
 

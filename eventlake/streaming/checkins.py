@@ -12,16 +12,21 @@ the arrival it describes and is never dropped as late.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ..operators import as_timestamp
-from ..plans.gold import attendance_from_counts, fact_gifts, fact_hourly_arrivals
-from ..plans.ingest import dedup_landed_rows
+from ..plans.gold import fact_gifts, fact_hourly_arrivals
 from ..plans.silver import clean_guest_columns, clean_invitation_columns
 from ..schemas import LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
-from ..sources.lake import read_parquet_if_exists
+from ..sources.store import Store
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -83,42 +88,109 @@ def stream_gift_totals(
     return _run(gifts, "complete", _replace_result(result_dir), checkpoint_dir, trigger, "stream_gift_totals")
 
 
+def _tally(code: str | None, invitations: int, checkins: int, guests: int) -> list[int]:
+    """Attendance rows of one code and day: joined rows, invited, attended, absent, walk-ins."""
+    if code is None:
+        return [checkins, 0, guests, checkins, checkins]
+    if invitations:
+        return [invitations * checkins, invitations * checkins, invitations * guests, 0, 0]
+    return [checkins, 0, guests, 0, checkins]
+
+
+def code_attendance(code: str | None, invitations: int, days: dict[str, list[int]]) -> dict[tuple[str | None, bool], list[int]]:
+    """What one invitation code adds to the attendance of each day.
+
+    ``days`` has the check-ins and known guests per arrival day, with ``""`` for no day.
+    Rows of an invitation without an arrival day count on the run date: their key is
+    ``(None, True)``."""
+    out: dict[tuple[str | None, bool], list[int]] = {}
+
+    def add(day: str | None, waiting: bool, counts: list[int]) -> None:
+        out[day, waiting] = [a + b for a, b in zip(out.get((day, waiting), [0] * 5), counts)]
+
+    for day, (checkins, guests) in days.items():
+        add(day or None, not day and bool(invitations) and code is not None, _tally(code, invitations, checkins, guests))
+    if invitations and code is None:
+        add(None, True, [invitations, 0, 0, invitations, invitations])
+    elif invitations and not days:
+        add(None, True, [invitations, invitations, 0, invitations, 0])
+    return out
+
+
+COUNTS = ("joined", "invited", "attended", "absent", "walk_ins")
+_CHANGES = "date_key string, waiting boolean, " + ", ".join(f"{c} bigint" for c in COUNTS)
+
+
+def _code_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add a batch's rows of one code to its state; yields how the days change."""
+    code = key[0]
+    invitations, text = state.get if state.exists else (0, "{}")
+    days = json.loads(text)
+    before = code_attendance(code, invitations, days)
+    for rows in batches:
+        invited = rows["invited"].to_numpy()
+        invitations += int(invited.sum())
+        for day, guest in zip(rows["day"][~invited], rows["with_guest"][~invited]):
+            seen = days.setdefault(day, [0, 0])
+            seen[0] += 1
+            seen[1] += int(guest)
+    state.update((invitations, json.dumps(days)))
+    after = code_attendance(code, invitations, days)
+    changes = [(*day, *(a - b for a, b in zip(after.get(day, [0] * 5), before.get(day, [0] * 5)))) for day in before.keys() | after.keys()]
+    yield pd.DataFrame([c for c in changes if any(c[2:])], columns=["date_key", "waiting", *COUNTS])
+
+
 def stream_attendance(
     spark: SparkSession, invitations_dir: str, guests_dir: str, as_of, result_dir: str, checkpoint_dir: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet",
 ):
     """Daily attendance kept current while both sheets keep landing.
 
-    Both streams are reduced to counts per (side, code, arrival date) in one
-    streaming aggregation.  After each batch the attendance is recomputed
-    from that count table -- never from raw records -- so counts may fall as
-    well as rise (an absent invitee stops being absent when the check-in
-    lands)."""
+    The state holds, for each invitation code, its invitations and its check-ins per day.
+    A batch reads and updates the codes that it brings, and each of them yields by how much
+    it changes its days, down as well as up: an absent invitee stops being absent when the
+    check-in lands.  The changes are added to the stored day totals together with the
+    number of the batch, so a batch that is repeated after a stop changes nothing."""
     inv = clean_invitation_columns(read_landed(spark, invitations_dir, LANDED_INVITATION_RECORD, fmt, max_files_per_trigger))
     chk = clean_guest_columns(read_landed(spark, guests_dir, LANDED_GUEST_RECORD, fmt, max_files_per_trigger))
-    inv_rows = inv.select(
-        F.lit("inv").alias("side"), F.col("invitation_code").alias("code"),
-        F.lit(None).cast("date").alias("arrival_date"), F.lit(0).alias("with_guest"),
-    )
-    chk_rows = chk.select(
-        F.lit("chk").alias("side"), F.col("invitation_code").alias("code"),
-        F.to_date("arrived_at").alias("arrival_date"), F.col("guest_code").isNotNull().cast("int").alias("with_guest"),
-    )
-    counts = inv_rows.unionByName(chk_rows).groupBy("side", "code", "arrival_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("with_guest").cast("long").alias("a")
-    )
+    code = F.col("invitation_code").alias("code")
+    no = F.lit(False)
+    inv_rows = inv.select(code, F.lit(True).alias("invited"), F.lit("").alias("day"), no.alias("with_guest"))
+    chk_rows = chk.select(code, no.alias("invited"), F.coalesce(F.to_date("arrived_at").cast("string"), F.lit("")).alias("day"), F.col("guest_code").isNotNull().alias("with_guest"))
+    changes = inv_rows.unionByName(chk_rows).groupBy("code").applyInPandasWithState(
+        _code_changes, _CHANGES, "invitations bigint, days string", "update", GroupStateTimeout.NoTimeout)
+    totals = Store(spark, f"{checkpoint_dir.rstrip('/')}/days")
     run_date = F.to_date(as_timestamp(as_of))
 
-    def write(snapshot: DataFrame, epoch_id: int) -> None:
-        chk_counts = snapshot.where(F.col("side") == "chk").select(
-            F.col("code").alias("chk_code"), "arrival_date", F.col("n").alias("c"), "a"
-        )
-        inv_counts = snapshot.where(F.col("side") == "inv").select(
-            F.col("code").alias("inv_code"), F.col("n").alias("i"), run_date.alias("run_date")
-        )
-        attendance_from_counts(chk_counts, inv_counts).write.mode("overwrite").parquet(result_dir)
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        state = totals.state()
+        done = state.positions.get("attendance")
+        if done is None or done["batch"] < epoch_id:
+            stored, days = totals.read("days", state), batch.select(F.to_date("date_key").alias("date_key"), "waiting", *COUNTS)
+            days = days if stored is None else stored.unionByName(days)
+            days = days.groupBy("date_key", "waiting").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS]).where("joined > 0")
+            totals.commit({"days": totals.replaced("days", days, state)}, {"attendance": (done, {"batch": epoch_id})})
+        dated = totals.read("days").withColumn("date_key", F.when(F.col("waiting"), run_date).otherwise(F.col("date_key")))
+        dated.groupBy("date_key").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS[1:]]).write.mode("overwrite").parquet(result_dir)
+
+    return _run(changes, "update", write, checkpoint_dir, trigger, "stream_attendance")
+
 
-    return _run(counts, "complete", write, checkpoint_dir, trigger, "stream_attendance")
+#: Sheet rows whose marks share one entry of the state, one bit each.
+SEEN_ROWS = 4096
+
+
+def _first_landings(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The earliest copy of each sheet row of a range that no earlier batch brought."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool) if state.exists else np.zeros(SEEN_ROWS, bool)
+    first = None
+    for rows in batches:
+        rows = rows[~seen[rows["place"].to_numpy()]]
+        rows = rows if first is None else pd.concat([first, rows])
+        first = rows.sort_values("landed_at", kind="stable").drop_duplicates("place")
+    seen[first["place"].to_numpy()] = True
+    state.update((np.packbits(seen).tobytes(),))
+    yield first.drop(columns=["place", "range"])
 
 
 def stream_dedup_checkins(
@@ -128,24 +200,23 @@ def stream_dedup_checkins(
     """Emit each sheet row once, as its first landed copy, dropping replays
     however late they land.
 
-    Each batch keeps its earliest copy per sheet row, drops the sheet rows
-    already emitted by earlier batches (the deduplicated table is the set of
-    seen rows) and writes the rest to its own ``epoch=<batch id>`` folder.  A
-    batch replayed after a failure rewrites only its own folder, so nothing
-    is emitted twice; it reads only the folders of earlier batches (partition
-    pruning), never the one it replaces."""
+    The state marks the sheet rows emitted so far, one bit each, in ranges of rows.  A
+    batch reads and updates the ranges that it brings and never the rows emitted before.
+    The Parquet sink records every batch it has stored, so a restart neither repeats nor
+    loses a row.  Nothing else may write into ``out_dir``; read it with
+    :func:`read_deduplicated` or any Spark reader, which follow that record."""
     stream = read_landed(spark, landed_dir, LANDED_GUEST_RECORD, fmt, max_files_per_trigger)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        first = dedup_landed_rows(batch)
-        emitted = read_parquet_if_exists(spark, out_dir)
-        if emitted is not None:
-            seen = emitted.where(F.col("epoch") < F.lit(epoch_id)).select("sheet_row")
-            first = first.join(seen, "sheet_row", "left_anti")
-        first.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id}")
-
-    return _run(stream, "append", write, checkpoint_dir, trigger, "stream_dedup_checkins")
+    place = F.coalesce(F.pmod("sheet_row", F.lit(SEEN_ROWS)), F.lit(0)).cast("int")
+    ranged = stream.withColumns({"range": F.floor(F.col("sheet_row") / SEEN_ROWS), "place": place})
+    first = ranged.groupBy("range").applyInPandasWithState(_first_landings, LANDED_GUEST_RECORD, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    query = (
+        first.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).queryName("stream_dedup_checkins").start()
+    )
+    if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
+        query.awaitTermination()
+    return query
 
 
 def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("epoch")
+    return spark.read.schema(LANDED_GUEST_RECORD).parquet(out_dir)
