@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Sign, digits, then an optional fraction: the integer part is the amount.
 INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
+# A number with a type suffix, or one in hexadecimal.
+LITERAL_TEXT = r"[0-9.][dDfF]\s*\z|0[xX]"
+
 # dd/MM/yyyy H:mm:ss -- two-digit day and month, one- or two-digit hour.
 DAY_FIRST_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
@@ -39,8 +42,11 @@ def round_half_up(c: Column, scale: int = 2) -> Column:
 
 
 def lenient_double(c: Column) -> Column:
-    """Text to double, NULL when unreadable."""
-    return c.try_cast("double")
+    """Text to double, NULL when unreadable.
+
+    A cast alone would also take numbers written for a programming language, such as
+    '5d' or '0x1p3'; a reading in that form is a typing error."""
+    return F.when(~c.rlike(LITERAL_TEXT), c).try_cast("double")
 
 
 def _timestamp(text: Column, pattern: str, year, month, day, hour, minute, second) -> Column:

@@ -6,15 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
+    date_hour,
     date_names,
     date_parts,
     digest_key,
+    first_non_null,
     lenient_double,
     parse_local_timestamp,
     weekend_flag,
 )
 from ..functions.dates import as_date
-from ..operators import attach_key_set, frequency_order, round_half_up
+from ..operators import (
+    attach_key_set,
+    conditional_sum_expr,
+    distinct_rows,
+    filter_contains,
+    filter_equals,
+    filter_not_null,
+    frequency_order,
+    grouped_count,
+    project,
+    reconcile,
+    round_half_up,
+)
 from . import sqltext as q
 from .bronze import BRONZE_FORECAST_SQL
 from .silver import silver_guests_sql, silver_invitations_sql, silver_locations_sql, silver_weather_sql
@@ -69,15 +83,10 @@ def dim_calendar(guests: DataFrame, start=DEFAULT_CALENDAR[0], end=DEFAULT_CALEN
 
 def dim_observed_dates(guests: DataFrame) -> DataFrame:
     """Distinct arrival days with year, month, English month name and day."""
-    days = guests.where(F.col("arrived_at").isNotNull()).select(F.to_date("arrived_at").alias("date_key")).distinct()
+    days = distinct_rows(filter_not_null(guests, "arrived_at"), [F.to_date("arrived_at").alias("date_key")])
     c = F.col("date_key")
-    return days.select(
-        c,
-        F.year(c).alias("year"),
-        F.month(c).alias("month"),
-        F.date_format(c, "MMMM").alias("month_name"),
-        F.dayofmonth(c).alias("day_of_month"),
-    )
+    parts = date_parts(c)
+    return project(days, {"date_key": c, "year": parts["year"], "month": parts["month"], "month_name": date_names(c)["month_name"], "day_of_month": parts["day_of_month"]})
 
 
 # ----------------------------------------------------------------------- facts
@@ -101,13 +110,14 @@ def invitation_code_counts(invitations: DataFrame) -> DataFrame:
 def attendance_from_counts(chk: DataFrame, inv: DataFrame) -> DataFrame:
     """Daily attendance from per-code counts of both sides (see
     ``fact_attendance``)."""
-    j = chk.join(inv, F.col("chk_code") == F.col("inv_code"), "full")
+    j = reconcile(inv.withColumnRenamed("inv_code", "code"), chk.withColumnRenamed("chk_code", "code"), "code")
+    j = j.withColumnsRenamed({"expected_code": "inv_code", "actual_code": "chk_code"})
     has_chk, has_inv = F.col("c").isNotNull(), F.col("i").isNotNull()
     both = has_chk & has_inv
     c, a, i = F.col("c"), F.col("a"), F.col("i")
     zero = F.lit(0).cast("long")
     rows = j.select(
-        F.coalesce(F.col("arrival_date"), F.col("run_date")).alias("date_key"),
+        first_non_null(F.col("arrival_date"), F.col("run_date")).alias("date_key"),
         F.when(both, i * c).when(has_inv & F.col("inv_code").isNotNull(), i).otherwise(zero).alias("invited"),
         F.when(both, i * a).when(has_chk, a).otherwise(zero).alias("attended"),
         F.when(both, zero).when(has_chk, F.when(F.col("chk_code").isNull(), c).otherwise(zero)).otherwise(i).alias("absent"),
@@ -134,11 +144,8 @@ def fact_attendance(invitations: DataFrame, guests: DataFrame) -> DataFrame:
 
 def fact_hourly_arrivals(guests: DataFrame) -> DataFrame:
     """Non-NULL guest codes per arrival date and hour; empty hours absent."""
-    return (
-        guests.where(F.col("arrived_at").isNotNull())
-        .groupBy(F.to_date("arrived_at").alias("date_key"), F.hour("arrived_at").alias("hour"))
-        .agg(F.count("guest_code").alias("arrivals"))
-    )
+    day, hour = date_hour(F.col("arrived_at"))
+    return grouped_count(filter_not_null(guests, "arrived_at"), [day.alias("date_key"), hour.alias("hour")], "guest_code", "arrivals")
 
 
 def with_side_kind(guests: DataFrame, sides: DataFrame) -> DataFrame:
@@ -156,7 +163,7 @@ def gift_aggregates(kind: str = "side_kind", amount: str = "amount", guest: str
     for k in ("male", "female"):
         is_k = kind == F.lit(k)
         out.append(F.count_if(is_k).alias(f"{k}_gifts"))
-        out.append(F.sum(F.when(is_k, amount).otherwise(F.lit(0))).cast("long").alias(f"{k}_amount"))
+        out.append(conditional_sum_expr(amount, is_k).cast("long").alias(f"{k}_amount"))
     out += [
         F.count(guest).alias("total_gifts"),
         F.sum(amount).cast("long").alias("total_amount"),
@@ -167,7 +174,7 @@ def gift_aggregates(kind: str = "side_kind", amount: str = "amount", guest: str
 
 def fact_gifts(guests: DataFrame, sides: DataFrame) -> DataFrame:
     """Gift count and amount per family side, plus daily totals and mean."""
-    dated = guests.where(F.col("arrived_at").isNotNull()).withColumn("date_key", F.to_date("arrived_at"))
+    dated = filter_not_null(guests, "arrived_at").withColumn("date_key", F.to_date("arrived_at"))
     return with_side_kind(dated, sides).groupBy("date_key").agg(*gift_aggregates())
 
 
@@ -259,7 +266,7 @@ def daily_reading_summary(
 
 
 def venue_location_ids(locations: DataFrame, village: str = VENUE_VILLAGE) -> DataFrame:
-    return locations.where(F.col("village") == F.lit(village)).select("location_id")
+    return filter_equals(locations, "village", village).select("location_id")
 
 
 def fact_daily_weather(weather: DataFrame, locations: DataFrame, village: str = VENUE_VILLAGE) -> DataFrame:
@@ -271,7 +278,7 @@ def fact_daily_weather(weather: DataFrame, locations: DataFrame, village: str =
     summary is computed once and then repeated per venue id; no venue id
     gives no rows.
     """
-    readings = weather.where(F.col("local_datetime").isNotNull())
+    readings = filter_not_null(weather, "local_datetime")
     daily = daily_reading_summary(readings, F.to_date("local_datetime"))
     out = attach_key_set(daily, venue_location_ids(locations, village), "location_id")
     return out.select(
@@ -285,14 +292,14 @@ def daily_weather_distinct(bronze: DataFrame, locations: DataFrame, village: str
     readings typed as doubles; venue matched by substring and keyed by the
     digest of the cleaned village; condition = greatest string; a NULL day
     is kept as its own group."""
-    distinct = bronze.select(
+    distinct = distinct_rows(bronze, [
         F.to_date(parse_local_timestamp(F.col("local_datetime"))).alias("d"),
-        F.col("weather_desc"),
+        "weather_desc",
         lenient_double(F.col("t")).alias("temperature"),
         lenient_double(F.col("hu")).alias("humidity"),
-    ).distinct()
+    ])
     daily = daily_reading_summary(distinct, F.col("d"), dominant="greatest")
-    venue = locations.where(F.lower(F.col("village")).contains(village)).select(
+    venue = filter_contains(locations, "village", village).select(
         digest_key(F.col("village")).alias("location_id")
     )
     out = attach_key_set(daily, venue, "location_id")

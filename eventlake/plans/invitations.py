@@ -64,6 +64,12 @@ def match_walk_ins(raw_guests: DataFrame, raw_invitations: DataFrame) -> DataFra
     by_code = invitations.where(F.col("code").isNotNull()).groupBy("code").agg(first.alias("same_code"))
     named = F.col("name").isNotNull() & F.col("address").isNotNull()
     by_name = invitations.where(named).groupBy("name", "address").agg(first.alias("same_name"))
+    # Check-ins without a code or a name match nothing.  A text of their own, which no
+    # folded text equals, spreads them over all tasks.
+    own = F.concat(F.lit("\t"), F.col("sheet_row").cast("string"))
+    code = F.coalesce("_code", own)
+    name = F.when(F.col("_address").isNull(), own).otherwise(F.coalesce("_name", own))
+    walk_ins = walk_ins.select("sheet_row", code.alias("_code"), name.alias("_name"), F.coalesce("_address", F.lit("")).alias("_address"))
     found = walk_ins.join(by_code, F.col("_code") == F.col("code"), "left").join(
         by_name, (F.col("_name") == F.col("name")) & (F.col("_address") == F.col("address")), "left"
     )

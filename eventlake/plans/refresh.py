@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import as_timestamp, sort_rows
+from ..operators import as_timestamp, row_count, sort_rows
 from ..schemas import FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
 from ..sources.lake import overwrite_parquet, read_json_typed, read_parquet, table_path
 from . import bronze, gold, silver
@@ -148,7 +148,7 @@ def refresh_from_raw(
 def stored_row_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     """(table_name, row_count) of every stored table, read from its files."""
     counts = [
-        read_parquet(spark, stored_path(lake_root, t.name)).agg(F.count(F.lit(1)).alias("row_count"))
+        row_count(read_parquet(spark, stored_path(lake_root, t.name)))
         .select(F.lit(t.name).alias("table_name"), "row_count")
         for t in LAKE_TABLES
     ]

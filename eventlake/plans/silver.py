@@ -23,7 +23,7 @@ from ..functions import (
     title_case_words,
     trim_text,
 )
-from ..operators import audit_columns
+from ..operators import audit_columns, distinct_rows, flatten_struct
 from ..schemas import SLOT_FIELDS
 from . import sqltext as q
 from .bronze import BRONZE_FORECAST_SQL, FORECAST_SLOTS_SQL
@@ -111,14 +111,14 @@ def silver_weather(bronze: DataFrame, as_of) -> DataFrame:
     Most documents repeat an earlier one, so the raw slot text is
     de-duplicated first (map-side) and only distinct slots are typed; typing
     can still map two raw texts to one reading, hence the second distinct."""
-    raw_slots = bronze.select(*SLOT_FIELDS).distinct()
-    return audit_columns(weather_readings(raw_slots).distinct(), ["created_at", "updated_at"], as_of)
+    raw_slots = distinct_rows(bronze, SLOT_FIELDS)
+    return audit_columns(distinct_rows(weather_readings(raw_slots)), ["created_at", "updated_at"], as_of)
 
 
 def silver_locations(bronze: DataFrame, as_of) -> DataFrame:
     """Distinct normalised places, keyed by raw province + regency (so all
     villages of a regency share a ``location_id``)."""
-    return audit_columns(place_columns(bronze).distinct(), ["created_at", "updated_at"], as_of)
+    return audit_columns(distinct_rows(place_columns(bronze)), ["created_at", "updated_at"], as_of)
 
 
 def has_slots(data) -> F.Column:
@@ -136,8 +136,8 @@ def silver_locations_from_documents(documents: DataFrame, as_of) -> DataFrame:
     Every slot row of a document repeats the document's location, so the
     distinct places are those of the documents that have at least one slot;
     this skips unnesting the documents."""
-    located = documents.where(has_slots(F.col("data"))).select("lokasi.*")
-    return audit_columns(place_columns(located).distinct(), ["created_at", "updated_at"], as_of)
+    located = flatten_struct(documents.where(has_slots(F.col("data"))), "lokasi")
+    return audit_columns(distinct_rows(place_columns(located)), ["created_at", "updated_at"], as_of)
 
 
 # ---------------------------------------------------------------- reference SQL
