@@ -10,7 +10,7 @@ from .parse import (
     parse_local_timestamp,
     round_half_up,
 )
-from .text import first_non_null, is_blank, is_padded, normalize_text, title_case, title_case_words, trim_text
+from .text import first_non_null, folded, is_blank, is_padded, normalize_text, title_case, title_case_words, trim_text
 
 __all__ = [
     "date_hour",
@@ -19,6 +19,7 @@ __all__ = [
     "date_series",
     "digest_key",
     "first_non_null",
+    "folded",
     "is_blank",
     "is_padded",
     "lenient_double",

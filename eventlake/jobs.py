@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .operators import as_timestamp
 from .plans import (
-    arrivals, attendance, bronze, dashboard, drift, gifts, gold, ingest, invitations, outlook, publish, refresh, silver, weather,
+    arrivals, attendance, bronze, dashboard, drift, gifts, gold, ingest, invitations, outlook, publish, refresh, repeats, silver, weather,
 )
 from .sources import catalog, landing
 from .schemas import LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
@@ -339,6 +339,20 @@ def quarantine_bad_payloads(spark: SparkSession, source_dir: str, table_dir: str
     return stored(spark, weather.quarantine_bad_payloads(_payloads(spark, source_dir)), table_dir, "bad-payloads")
 
 
+def prune_repeated_forecasts(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store the forecast documents that change something in ``table_dir`` (default: a new
+    folder below the checkpoint folder); returns them with the number of their repeats."""
+    return repeats.prune_repeated_forecasts(_payloads(spark, source_dir), table_dir or scratch_folder(spark, "forecast-changes"))
+
+
+def gift_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gifts.gift_ledger(_guests(spark, source_dir))
+
+
+def double_invitations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invitations.double_invitations(_invitations(spark, source_dir))
+
+
 def forecast_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return drift.forecast_schema_drift(read_input(spark, source_dir, RESPONSES))
 

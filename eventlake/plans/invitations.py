@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import folded
 from ..operators import anti_match_hot
+from ..sources.lake import materialize
 from . import sqltext as q
 from .ingest import dedup_landed_rows
 from .silver import clean_invitation_columns, silver_invitations_body
@@ -35,12 +37,6 @@ def invitation_history(raw_invitations: DataFrame) -> DataFrame:
     )
 
 
-def folded(c: Column) -> Column:
-    """Text in lower case without white space; NULL when nothing is left."""
-    text = F.translate(F.lower(c), "\t\n\x0b\x0c\r ", "")
-    return F.when(text != "", text)
-
-
 def match_walk_ins(raw_guests: DataFrame, raw_invitations: DataFrame) -> DataFrame:
     """The invitation each walk-in probably belongs to: one with the same code but
     for case and white space, else one with the same name and address ('none'
@@ -80,15 +76,57 @@ def match_walk_ins(raw_guests: DataFrame, raw_invitations: DataFrame) -> DataFra
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+def _halves(name: Column) -> Column:
+    """Keys of which two names share one if a single change turns one into the other: the
+    change leaves either the first or the last half of the shorter name as it is."""
+    size = F.length(name)
+
+    def keys(shorter: Column) -> Column:
+        half = F.floor(shorter / 2).cast("int")
+        return F.array(F.concat(shorter, F.lit("<"), F.left(name, half)), F.concat(shorter, F.lit(">"), F.right(name, shorter - half)))
 
+    return F.concat(keys(size), F.when(size > 1, keys(size - 1)).otherwise(F.array().cast("array<string>")))
 
-def _first_landing(table: str) -> str:
-    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY sheet_row ORDER BY landed_at) = 1)"
+
+def double_invitations(raw_invitations: DataFrame) -> DataFrame:
+    """People invited twice under different codes: invitations with the same address and
+    the same name, or one that a single character tells apart, and their first partner.
+
+    Invitations are reduced to one row per address and name, which keeps the first two
+    codes: one of them differs from any given code, so a name that is invited a thousand
+    times never meets itself a thousand times."""
+    rows = dedup_landed_rows(raw_invitations).select(
+        "sheet_row", F.trim("kode_undangan").alias("invitation_code"),
+        folded(F.col("kode_undangan")).alias("code"), folded(F.col("nama")).alias("name"), folded(F.col("alamat")).alias("address"),
+    ).dropna(subset=["code", "name", "address"])
+    by_code = rows.groupBy("address", "name", "code").agg(F.min(F.struct("sheet_row", "invitation_code")).alias("first"))
+    first = F.col("first")
+    invited = F.struct(first["sheet_row"].alias("row"), first["invitation_code"].alias("shown"), F.col("code").alias("code"))
+    ranked = by_code.withColumn("rank", F.row_number().over(Window.partitionBy("address", "name").orderBy(first["sheet_row"])))
+    people = ranked.where("rank <= 2").groupBy("address", "name").agg(F.collect_list(invited).alias("codes"))
+    people = materialize(people, "invited-people")
+
+    half = F.explode(F.array_distinct(_halves(F.col("name")))).alias("half")
+    left = people.select("address", "name", half)
+    right = people.select("address", F.col("name").alias("other"), half, "codes")
+    near = left.join(right, ["address", "half"]).where((F.col("name") != F.col("other")) & (F.levenshtein("name", "other", 1) == 1))
+    near = near.select("address", "name", F.explode("codes").alias("partner"), F.lit(False).alias("same_name"))
+    same = people.select("address", "name", F.explode("codes").alias("partner"), F.lit(True).alias("same_name"))
+    # Of all partners again the first two codes are enough.
+    partners = near.unionByName(same).groupBy("address", "name", "partner").agg(F.max("same_name").alias("same_name"))
+    by_partner_code = partners.groupBy("address", "name", F.col("partner.code").alias("their_code")).agg(F.min(F.struct("partner", "same_name")).alias("one"))
+    order = Window.partitionBy("address", "name").orderBy(F.col("one.partner.row"))
+    firsts = by_partner_code.withColumn("rank", F.row_number().over(order)).where("rank <= 2").groupBy("address", "name").agg(F.array_sort(F.collect_list("one")).alias("partners"))
+    found = rows.join(firsts, ["address", "name"]).withColumn("one", F.get(F.filter("partners", lambda one: one["partner"]["code"] != F.col("code")), F.lit(0)))
+    return found.where(F.col("one.partner.row") < F.col("sheet_row")).select(
+        "sheet_row", "invitation_code", F.col("one.partner.row").alias("earlier_row"), F.col("one.partner.shown").alias("earlier_code"), "one.same_name")
+
+
+# ---------------------------------------------------------------- reference SQL
 
 
 INVITATION_HISTORY_SQL = f"""
-WITH i AS (SELECT * FROM ({silver_invitations_body(source=_first_landing('invitation_list'), keep='sheet_row, landed_at, ')})
+WITH i AS (SELECT * FROM ({silver_invitations_body(source=q.first_landing('invitation_list'), keep='sheet_row, landed_at, ')})
            WHERE invitation_code <> ''
            QUALIFY row_number() OVER (PARTITION BY invitation_code, landed_at ORDER BY sheet_row DESC) = 1),
 n AS (SELECT *, row_number() OVER (PARTITION BY invitation_code ORDER BY landed_at) AS k FROM i),
@@ -100,16 +138,12 @@ FROM v WINDOW w AS (PARTITION BY invitation_code ORDER BY landed_at)
 """
 
 
-def _folded_sql(x: str) -> str:
-    return f"NULLIF(regexp_replace(lower({x}), '[\\x09-\\x0D ]', '', 'g'), '')"
-
-
-_FOLDED_SQL = f"""sheet_row, {q.trim('kode_undangan')} AS invitation_code, {_folded_sql('kode_undangan')} AS code,
-  {_folded_sql('nama')} AS name, {_folded_sql('alamat')} AS address"""
+_FOLDED_SQL = f"""sheet_row, {q.trim('kode_undangan')} AS invitation_code, {q.folded('kode_undangan')} AS code,
+  {q.folded('nama')} AS name, {q.folded('alamat')} AS address"""
 
 MATCH_WALK_INS_SQL = f"""
-WITH i AS (SELECT {_FOLDED_SQL} FROM {_first_landing('invitation_list')}),
-g AS (SELECT {_FOLDED_SQL} FROM {_first_landing('guest_checkins')}),
+WITH i AS (SELECT {_FOLDED_SQL} FROM {q.first_landing('invitation_list')}),
+g AS (SELECT {_FOLDED_SQL} FROM {q.first_landing('guest_checkins')}),
 w AS (SELECT * FROM g WHERE COALESCE(invitation_code, '') = ''
         OR invitation_code NOT IN (SELECT invitation_code FROM i WHERE invitation_code IS NOT NULL)),
 m AS (SELECT w.sheet_row, (SELECT min(i.sheet_row) FROM i WHERE i.code = w.code) AS same_code,
@@ -118,3 +152,11 @@ SELECT m.sheet_row, CASE WHEN same_code IS NOT NULL THEN 'code' WHEN same_name I
   COALESCE(same_code, same_name) AS invitation_row, i.invitation_code
 FROM m LEFT JOIN i ON i.sheet_row = COALESCE(same_code, same_name)
 """
+
+DOUBLE_INVITATIONS_SQL = f"""
+WITH i AS (SELECT {_FOLDED_SQL} FROM {q.first_landing('invitation_list')})
+SELECT b.sheet_row, b.invitation_code, a.sheet_row AS earlier_row, a.invitation_code AS earlier_code, a.name = b.name AS same_name
+FROM i a JOIN i b ON a.address = b.address AND a.code <> b.code AND a.sheet_row < b.sheet_row
+  AND (a.name = b.name OR (abs(length(a.name) - length(b.name)) <= 1 AND levenshtein(a.name, b.name) = 1))
+QUALIFY row_number() OVER (PARTITION BY b.sheet_row ORDER BY a.sheet_row) = 1
+"""

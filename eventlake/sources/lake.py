@@ -29,6 +29,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/eventlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder below the cluster's shared checkpoint folder and read it
+    back: later steps, and retries after a lost executor, start from the files."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A given input table ``<source_dir>/<name>.parquet`` (file or folder)."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventlake.plans import arrivals, attendance, gifts, ingest, silver, weather
-from eventlake.schemas import GUEST_RECORD, INVITATION_RECORD, LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD
+from eventlake.plans import arrivals, attendance, gifts, ingest, invitations, silver, weather
+from eventlake.schemas import GUEST_RECORD, INVITATION_RECORD, LANDED_FORECAST_DOCUMENT, LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
 
 AS_OF = "2026-03-10 12:00:00"
 T = dt.datetime(2026, 3, 5, 10, 0, 0)
@@ -107,3 +107,26 @@ def test_current_forecast_tie_rules(spark):
     assert (row.payload_id, row.temperature) == (3, 23)
     (rev,) = weather.forecast_revisions(docs.unionByName(later)).collect()
     assert (rev.documents, rev.versions, rev.min_temperature, rev.max_temperature) == (4, 5, 19, 23)
+
+
+def _invited(spark, rows):
+    # Made-up invitations, one landed record each.
+    landed = dt.datetime(2026, 3, 1)
+    return spark.createDataFrame([(k, landed, *row, "L") for k, row in enumerate(rows, 1)], LANDED_INVITATION_RECORD)
+
+
+def test_double_invitations_allow_one_changed_character(spark):
+    names = ["Siti Aminah", "siti  aminah", "Siti Aminh", "Siti Aminahh", "Sitti Aminah", "Xiti Aminah", "Siti Aminax", "Siti Amin", "Budi", "A", "Ab", "É", "e", ""]
+    frame = _invited(spark, [(f"U{k}", name, "Jl. A 1") for k, name in enumerate(names)] + [("u 0", "Siti Aminah", "JL.A1"), ("U99", "Siti Aminah", "Jl. B"), (None, "Budi", "Jl. A 1")])
+    got = {r.sheet_row: (r.earlier_row, r.same_name) for r in invitations.double_invitations(frame).collect()}
+    # The last three of the names are one letter each, which any other one letter may replace.
+    assert got == {2: (1, True), 3: (1, False), 4: (1, False), 5: (1, False), 6: (1, False), 7: (1, False), 8: (3, False), 11: (10, False), 12: (10, False), 13: (10, False), 15: (2, True)}
+
+
+def test_givers_are_linked_through_chains(spark):
+    # Made-up check-ins: codes, names and addresses that overlap in turn.
+    people = [("G1", "Ani", "A"), ("G1", "Ani S", "A"), ("G2", "ani s", " a"), ("G2", None, None), (None, "Ani S", "A"), ("", "", "A"), ("", "", "A"), (None, None, None), ("g1", "Ani", "B")]
+    landed = dt.datetime(2026, 3, 1)
+    rows = [(k, landed, code, "U", "05/03/2026 11:00:00" if k % 2 else "", name, address, "10" if k != 9 else "x", "L") for k, (code, name, address) in enumerate(people, 1)]
+    got = {r.giver_id: (r.name, r.checkins, r.gift_amount) for r in gifts.gift_ledger(spark.createDataFrame(rows + rows[:2], LANDED_GUEST_RECORD)).collect()}
+    assert got == {1: ("Ani", 5, 50), 6: ("", 1, 10), 7: ("", 1, 10), 8: (None, 1, 10), 9: ("Ani", 1, None)}
