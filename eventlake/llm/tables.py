@@ -8,21 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ..sources.lake import scratch_folder
+from ..sources.lake import materialize
+
+__all__ = ["SPACE_CHARS", "SPACE_CLASS", "fold", "keep_rows", "keyed_texts", "materialize", "same_row", "with_columns"]
 
 #: ASCII white space, as a regular-expression class and as characters.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the cluster's shared checkpoint folder and read it
-    back: later steps, and retries after a lost executor, start from the files."""
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, text_key, text)`` with NULL text as empty.
 

@@ -18,9 +18,6 @@ from .tables import SPACE_CLASS, materialize
 POSITION_BITS = 26
 _LAST = (1 << POSITION_BITS) - 1
 
-#: Ranges of ids that successors are looked up in.
-RANGES = 128
-
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once."""
@@ -31,13 +28,15 @@ def packed_fingerprints(text: Column, gram: int = 5, window: int = 16) -> Column
     """Selected fingerprints of a text as ascending bigints: hash, then position.
 
     A text of fewer than ``gram`` words has one hash, all its words; one with fewer
-    hashes than a window gives their minimum; one without words none."""
+    hashes than a window gives their minimum; one without words none.  Positions after
+    the 67 millionth word are given as that one."""
     found = F.filter(F.split(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), f"{SPACE_CLASS}+"), lambda w: w != "")
 
     def pack(value: Column, at: Column) -> Column:
-        return F.shiftleft(F.shiftrightunsigned(value, POSITION_BITS + 1), POSITION_BITS).bitwiseOR(_LAST - at.cast("bigint"))
+        return F.shiftleft(F.shiftrightunsigned(value, POSITION_BITS + 1), POSITION_BITS).bitwiseOR(F.greatest(_LAST - at.cast("bigint"), F.lit(0)))
 
     def rolled(words: Column) -> Column:
+        # Words are hashed once; each run of them then only combines hashes.
         count = F.greatest(F.size(words) - (gram - 1), F.lit(1))
         return F.transform(F.slice(words, 1, count), lambda w, i: pack(F.xxhash64(w, *(F.get(words, i + k) for k in range(1, gram))), i))
 
@@ -53,7 +52,7 @@ def packed_fingerprints(text: Column, gram: int = 5, window: int = 16) -> Column
             width += step
         return F.slice(out, 1, F.greatest(F.size(values) - (window - 1), F.lit(1)))
 
-    selected = _let(found, lambda words: _let(rolled(words), lambda values: F.array_sort(F.array_distinct(least(values)))))
+    selected = _let(F.transform(found, lambda word: F.xxhash64(word)), lambda words: _let(rolled(words), lambda values: F.array_sort(F.array_distinct(least(values)))))
     return F.when(F.size(found) > 0, selected).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -81,11 +80,10 @@ def as_text(packed: Column) -> Column:
 def successors(ids: DataFrame) -> DataFrame:
     """``(id, next_id)`` for distinct ids in ascending order; the last is followed by the first.
 
-    Ids are ordered within ranges; only one id per range is ordered on its own."""
+    Ids are ordered within the ranges that Spark cuts them into, as many as their number
+    asks for; only one id per range is ordered on its own."""
     ids = materialize(ids.select("id").where("id is not null").distinct(), "distinct-ids")
-    cuts = ids.agg(F.percentile_approx("id", [k / RANGES for k in range(1, RANGES)], 10_000)).first()[0] or []
-    bounds = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<bigint>")
-    ranged = ids.withColumn("part", F.size(F.filter(bounds, lambda c: c < F.col("id"))))
+    ranged = materialize(ids.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "ranged-ids")
     heads = ranged.groupBy("part").agg(F.min("id").alias("head"))
     heads = heads.selectExpr("part", "coalesce(lead(head) over (order by part), min(head) over ()) as after")
     linked = ranged.selectExpr("part", "id", "lead(id) over (partition by part order by id) as next_id")

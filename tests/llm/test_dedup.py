@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from eventlake.llm import exact_dedup, line_dedup, ngram_join
-from eventlake.llm.graph import components
+from eventlake.operators.graph import components
 
 # Invented texts; the extra columns clash with names that the operators use.
 SCHEMA = "doc_id bigint, text string, id string, `digest` int, text_key string"

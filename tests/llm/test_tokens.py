@@ -118,3 +118,28 @@ def test_chunked_tokenisation_equals_the_tokenizer():
     texts = ["", " ", *("".join(pick.choices(signs, k=pick.randrange(20))) for _ in range(5000))]
     found = packing._Encoder(path).encode(pa.array(texts))
     assert [ids.tolist() for ids in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_likeness_equals_a_comparison_of_the_fingerprints(spark):
+    chance = random.Random(11)
+    vocabulary = [f"word{k}" for k in range(40)]
+    texts = {i * 3: " ".join(chance.choices(vocabulary, k=size)) for i, size in enumerate([0, 1, 4, 5, 30, 200, 201, 900, 3])}
+    texts[100], texts[101] = texts[21], None
+    ids = sorted(texts)
+    edited = {}
+    for i, after in zip(ids, ids[1:] + ids[:1]):
+        text, lender = texts[i] or "", texts[after] or ""
+        quarter = len(text) // 4
+        edited[i] = text[: len(text) - quarter] + lender[:quarter]
+
+    def prints(values):
+        frame = spark.createDataFrame(list(values.items()), "id bigint, text string")
+        rows = frame.select("id", winnowing.fingerprints(winnowing.packed_fingerprints(F.coalesce("text", F.lit("")))).alias("found")).collect()
+        return {r.id: {f.hash for f in r.found} for r in rows}
+
+    def alike(a, b):
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    own, changed = prints(texts), prints(edited)
+    got = {r.id: (r.near_edited, r.near_next) for r in winnowing.compare_with_edits(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    assert got == {i: (alike(own[i], changed[i]), alike(own[i], own[after])) for i, after in zip(ids, ids[1:] + ids[:1])}
