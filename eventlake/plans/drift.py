@@ -10,10 +10,12 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 from ..schemas import LOCATION_FIELDS, SLOT_FIELDS
+from ..sources.lake import read_json_inferred
 from ..sources.landing import is_json_object
 
 _SLOT = "data[].cuaca[][]"
@@ -75,3 +77,26 @@ def forecast_schema_drift(responses: DataFrame) -> DataFrame:
         "field", change.alias("change"), F.coalesce("kinds", F.array().cast("array<string>")).alias("kinds"),
         F.coalesce("documents", F.lit(0)).alias("documents"), "first_seen", "last_seen",
     )
+
+
+def _typed_fields(kind: DataType, path: str = "") -> dict[str, str]:
+    """Every path of an inferred type and the kind of its values."""
+    if isinstance(kind, StructType):
+        own, inner = "object", [(f"{path}.{f.name}" if path else f.name, f.dataType) for f in kind.fields]
+    elif isinstance(kind, ArrayType):
+        own, inner = "array", [(f"{path}[]", kind.elementType)]
+    else:
+        own, inner = ("string" if isinstance(kind, StringType) else "boolean" if isinstance(kind, BooleanType) else "number"), []
+    found = {path: own} if path else {}
+    for name, value in inner:
+        found |= _typed_fields(value, name)
+    return found
+
+
+def landed_schema_changes(spark: SparkSession, raw_dir: str) -> dict[str, str]:
+    """Fields of the landed documents in ``raw_dir`` that differ from what the lake reads:
+    ``missing``, ``new`` or ``retyped``, by path.  A quick look before a refresh: it takes the
+    schema that Spark infers over all files, in which a field of several kinds is a string."""
+    found = _typed_fields(read_json_inferred(spark, raw_dir).schema)
+    changes = {field: "missing" if field not in found else "retyped" for field, kind in EXPECTED_FIELDS.items() if found.get(field) != kind}
+    return changes | {field: "new" for field in found if field not in EXPECTED_FIELDS}

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from eventlake import jobs
-from eventlake.plans.drift import EXPECTED_FIELDS, field_kinds, forecast_schema_drift
+from eventlake.plans.drift import EXPECTED_FIELDS, field_kinds, forecast_schema_drift, landed_schema_changes
 from eventlake.schemas import LOCATION_FIELDS, SLOT_FIELDS
 
 T0 = dt.datetime(2026, 3, 5)
@@ -52,3 +52,19 @@ def test_every_landed_response_is_covered(spark, odd_dir):
     usable = jobs.land_forecast_responses(spark, odd_dir).count()
     assert found["lokasi"].documents == found["data"].documents == usable
     assert found["lokasi.lat"].change == "retyped" and "new" in {r.change for r in found.values()}
+
+
+def test_inferred_schema_of_landed_documents(spark, scratch):
+    def land(*documents):
+        spark.createDataFrame([(json.dumps(d),) for d in documents], "value string").coalesce(1).write.mode("append").text(scratch)
+
+    land(_document(), _document())
+    assert landed_schema_changes(spark, scratch) == {}
+    changed = _document(t=31, wind={"gusts": [True]})
+    land({"data": changed["data"], "lokasi": {**changed["lokasi"], "lat": 1.5}})
+    slot = "data[].cuaca[][]"
+    assert landed_schema_changes(spark, scratch) == {f"{slot}.wind": "new", f"{slot}.wind.gusts": "new", f"{slot}.wind.gusts[]": "new"}
+    only = f"{scratch}-renamed"
+    spark.createDataFrame([('{"lokasi": {"desa": 5}, "data": []}',)], "value string").write.text(only)
+    found = landed_schema_changes(spark, only)
+    assert found["lokasi.desa"] == "retyped" and found["lokasi.lat"] == "missing" and "lokasi" not in found
