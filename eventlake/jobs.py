@@ -217,6 +217,10 @@ def peak_arrival_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.peak_arrival_hour(_hourly(spark, source_dir))
 
 
+def expected_day_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.expected_day_total(_hourly(spark, source_dir))
+
+
 def hourly_arrivals_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.hourly_arrivals_filled(_hourly(spark, source_dir))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parse_dayfirst_timestamp
@@ -50,6 +50,32 @@ def hourly_arrivals_filled(hourly: DataFrame) -> DataFrame:
     )
 
 
+#: How much the mean of earlier days counts in an estimate: as this share of a day's arrivals.
+EARLIER_DAYS_WEIGHT = 0.02
+
+
+def expected_day_total(hourly: DataFrame) -> DataFrame:
+    """Estimate, at the end of each hour with arrivals, the day's final number of arrivals.
+
+    Earlier days tell which share of a day's guests has usually come by that hour, and how
+    many come on a day.  The pace of the day so far soon outweighs that mean, since a
+    reception day has many times the guests of a quiet one.  Only earlier days and the hours
+    so far are used; the first day has no estimate."""
+    filled = running_total(hourly_arrivals_filled(hourly), ["date_key"], "hour", "arrivals", "so_far")
+    filled = filled.withColumn("total", F.max("so_far").over(Window.partitionBy("date_key")))
+    earlier = Window.partitionBy("hour").orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
+    known = filled.select(
+        "date_key", "hour", F.col("so_far").cast("long").alias("arrivals_so_far"),
+        F.avg("total").over(earlier).alias("mean"), F.sum("so_far").over(earlier).alias("come"), F.sum("total").over(earlier).alias("all"),
+    )
+    # Where no guest has ever come, none is expected to follow.
+    share = F.coalesce(F.try_divide("come", "all"), F.lit(1.0))
+    pace = (F.col("mean") * EARLIER_DAYS_WEIGHT + F.col("arrivals_so_far")) / (share + EARLIER_DAYS_WEIGHT)
+    expected = F.when(F.col("mean").isNotNull(), F.col("arrivals_so_far") + pace * (1 - share))
+    return known.join(hourly.select("date_key", "hour"), ["date_key", "hour"], "left_semi").select(
+        "date_key", "hour", "arrivals_so_far", expected.alias("expected_total"))
+
+
 def late_checkins(raw: DataFrame, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Check-ins that landed more than ``lag`` after the guest arrived, with
     the delay in whole seconds.  These rows revise days already published."""
