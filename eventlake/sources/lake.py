@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ..session import checkpoint_root, reliable_checkpoint
+from .store import Files
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -24,9 +25,26 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+#: Scratch folders that this process has named and not removed.
+_scratch: list[str] = []
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the cluster's checkpoint folder."""
-    return f"{checkpoint_root(spark)}/eventlake/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/eventlake/{purpose}-{uuid.uuid4().hex[:12]}"
+    _scratch.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Remove the scratch folders that this process has made, and return their number.
+
+    Frames returned by earlier jobs may read from them, and stored tables may live there by
+    default, so call it once all results are written elsewhere."""
+    files, removed = Files(spark), 0
+    while _scratch:
+        removed += files.remove(_scratch.pop())
+    return removed
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
