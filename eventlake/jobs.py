@@ -428,10 +428,10 @@ def catch_up_lake(spark: SparkSession, source_dir: str, lake_root: str | None =
     taken yet; returns the log of all runs."""
     root = lake_root or scratch_folder(spark, "caught-up-lake")
     landed = {"guests": _guests(spark, source_dir), "invitations": _invitations(spark, source_dir), "forecasts": _payloads(spark, source_dir)}
-    positions = catch_up.positions(spark, root)
+    positions, sides = catch_up.positions(spark, root), read_input(spark, source_dir, SIDES)
     days = [rows.where(F.col("landed_at") >= as_timestamp(positions.get(source, "0001-01-01"))).select(F.to_date("landed_at")).distinct() for source, rows in landed.items()]
     for day in sorted(day for day, in reduce(DataFrame.union, days).distinct().collect()) or [dt.date.min]:
-        catch_up.catch_up(spark, root, landed, read_input(spark, source_dir, SIDES), dt.datetime.combine(day, dt.time.max))
+        catch_up.catch_up(spark, root, landed, sides, dt.datetime.combine(day, dt.time.max))
     return catch_up.read_log(spark, root)
 
 
