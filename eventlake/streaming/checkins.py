@@ -12,12 +12,11 @@ the arrival it describes and is never dropped as late.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -26,7 +25,7 @@ from ..operators import as_timestamp
 from ..plans.gold import fact_gifts, fact_hourly_arrivals
 from ..plans.silver import clean_guest_columns, clean_invitation_columns
 from ..schemas import LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
-from ..sources.store import Store
+from ..sources.store import Change, Store
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -88,56 +87,53 @@ def stream_gift_totals(
     return _run(gifts, "complete", _replace_result(result_dir), checkpoint_dir, trigger, "stream_gift_totals")
 
 
-def _tally(code: str | None, invitations: int, checkins: int, guests: int) -> list[int]:
-    """Attendance rows of one code and day: joined rows, invited, attended, absent, walk-ins."""
-    if code is None:
-        return [checkins, 0, guests, checkins, checkins]
-    if invitations:
-        return [invitations * checkins, invitations * checkins, invitations * guests, 0, 0]
-    return [checkins, 0, guests, 0, checkins]
+#: Batches whose counts are kept apart before the stored counts are added up again.
+BATCHES_APART = 32
+COUNTS = ("joined", "invited", "attended", "absent", "walk_ins")
+_CODE_KEYS = ("code", "invitation", "day")
 
 
-def code_attendance(code: str | None, invitations: int, days: dict[str, list[int]]) -> dict[tuple[str | None, bool], list[int]]:
-    """What one invitation code adds to the attendance of each day.
+def _code_counts(rows: DataFrame) -> DataFrame:
+    """Records and known guests of each code, for its invitations and for each arrival day."""
+    return rows.groupBy(*_CODE_KEYS).agg(F.sum("records").alias("records"), F.sum("guests").alias("guests"))
 
-    ``days`` has the check-ins and known guests per arrival day, with ``""`` for no day.
-    Rows of an invitation without an arrival day count on the run date: their key is
-    ``(None, True)``."""
-    out: dict[tuple[str | None, bool], list[int]] = {}
 
-    def add(day: str | None, waiting: bool, counts: list[int]) -> None:
-        out[day, waiting] = [a + b for a, b in zip(out.get((day, waiting), [0] * 5), counts)]
+def _day_totals(counts: DataFrame) -> DataFrame:
+    """What each row of code counts gives its day, if its code has so many ``invitations`` and
+    ``checkins`` in all, times ``sign``.  Invitees without an arrival day count on the run
+    date: they wait."""
+    no_code, invitation, zero = F.col("code").isNull(), F.col("invitation"), F.lit(0)
+    met = ~no_code & (F.col("invitations") > 0)
+    pairs = F.col("sign") * F.when(met & ~invitation, F.col("invitations")).otherwise(1)
+    used = invitation & ~no_code & (F.col("checkins") > 0)
+    rows = counts.withColumn("joined", F.when(used, zero).otherwise(F.col("records") * pairs))
+    joined = F.col("joined")
+    return rows.select(
+        F.col("day").alias("date_key"), (invitation | (met & F.col("day").isNull())).alias("waiting"), "joined",
+        F.when(met, joined).otherwise(zero).alias("invited"), (F.col("guests") * pairs).alias("attended"),
+        F.when(invitation | no_code, joined).otherwise(zero).alias("absent"), F.when(met, zero).otherwise(joined).alias("walk_ins"))
 
-    for day, (checkins, guests) in days.items():
-        add(day or None, not day and bool(invitations) and code is not None, _tally(code, invitations, checkins, guests))
-    if invitations and code is None:
-        add(None, True, [invitations, 0, 0, invitations, invitations])
-    elif invitations and not days:
-        add(None, True, [invitations, invitations, 0, invitations, 0])
-    return out
 
+def attendance_changes(stored: DataFrame | None, came: DataFrame) -> DataFrame:
+    """By how much new code counts change the attendance of each day, given the ``stored`` ones.
 
-COUNTS = ("joined", "invited", "attended", "absent", "walk_ins")
-_CHANGES = "date_key string, waiting boolean, " + ", ".join(f"{c} bigint" for c in COUNTS)
+    Only the stored counts of codes that came again take part."""
+    rows = came.select("*", F.lit(True).alias("new"))
+    if stored is not None:
+        codes = came.select(F.col("code").alias("again")).distinct()
+        rows = rows.unionByName(stored.join(codes, F.col("code").eqNullSafe(F.col("again")), "left_semi").select("*", F.lit(False).alias("new")))
+    earlier = {f"{c}_before": F.coalesce(F.sum(F.when(~F.col("new"), F.col(c))), F.lit(0)) for c in ("records", "guests")}
+    rows = rows.repartition("code").groupBy(*_CODE_KEYS).agg(
+        F.sum("records").alias("records"), F.sum("guests").alias("guests"), *[total.alias(name) for name, total in earlier.items()])
+    of_code = Window.partitionBy("code")
 
+    def total(records: str, invitation: bool) -> Column:
+        return F.sum(F.when(F.col("invitation") == invitation, F.col(records)).otherwise(0)).over(of_code)
 
-def _code_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add a batch's rows of one code to its state; yields how the days change."""
-    code = key[0]
-    invitations, text = state.get if state.exists else (0, "{}")
-    days = json.loads(text)
-    before = code_attendance(code, invitations, days)
-    for rows in batches:
-        invited = rows["invited"].to_numpy()
-        invitations += int(invited.sum())
-        for day, guest in zip(rows["day"][~invited], rows["with_guest"][~invited]):
-            seen = days.setdefault(day, [0, 0])
-            seen[0] += 1
-            seen[1] += int(guest)
-    state.update((invitations, json.dumps(days)))
-    after = code_attendance(code, invitations, days)
-    changes = [(*day, *(a - b for a, b in zip(after.get(day, [0] * 5), before.get(day, [0] * 5)))) for day in before.keys() | after.keys()]
-    yield pd.DataFrame([c for c in changes if any(c[2:])], columns=["date_key", "waiting", *COUNTS])
+    rows = rows.withColumns({f"{kind}{when}": total(f"records{when}", kind == "invitations") for kind in ("invitations", "checkins") for when in ("", "_before")})
+    sides = [F.struct(F.lit(sign).alias("sign"), *[F.col(f"{c}{when}").alias(c) for c in ("records", "guests", "invitations", "checkins")])
+             for sign, when in ((1, ""), (-1, "_before"))]
+    return _day_totals(rows.select(*_CODE_KEYS, F.inline(F.array(*sides))))
 
 
 def stream_attendance(
@@ -146,34 +142,36 @@ def stream_attendance(
 ):
     """Daily attendance kept current while both sheets keep landing.
 
-    The state holds, for each invitation code, its invitations and its check-ins per day.
-    A batch reads and updates the codes that it brings, and each of them yields by how much
-    it changes its days, down as well as up: an absent invitee stops being absent when the
-    check-in lands.  The changes are added to the stored day totals together with the
-    number of the batch, so a batch that is repeated after a stop changes nothing."""
+    Stored tables beside the checkpoint hold, for each invitation code, its invitations and
+    its check-ins per day, and the totals of each day.  A batch adds the counts of its codes
+    and changes the days of these codes only, down as well as up: an absent invitee stops
+    being absent when the check-in lands.  Both tables switch together with the number of
+    the batch, so a batch that is repeated after a stop changes nothing."""
     inv = clean_invitation_columns(read_landed(spark, invitations_dir, LANDED_INVITATION_RECORD, fmt, max_files_per_trigger))
     chk = clean_guest_columns(read_landed(spark, guests_dir, LANDED_GUEST_RECORD, fmt, max_files_per_trigger))
-    code = F.col("invitation_code").alias("code")
-    no = F.lit(False)
-    inv_rows = inv.select(code, F.lit(True).alias("invited"), F.lit("").alias("day"), no.alias("with_guest"))
-    chk_rows = chk.select(code, no.alias("invited"), F.coalesce(F.to_date("arrived_at").cast("string"), F.lit("")).alias("day"), F.col("guest_code").isNotNull().alias("with_guest"))
-    changes = inv_rows.unionByName(chk_rows).groupBy("code").applyInPandasWithState(
-        _code_changes, _CHANGES, "invitations bigint, days string", "update", GroupStateTimeout.NoTimeout)
-    totals = Store(spark, f"{checkpoint_dir.rstrip('/')}/days")
+    code, one = F.col("invitation_code").alias("code"), F.lit(1).cast("long").alias("records")
+    inv_rows = inv.select(code, F.lit(True).alias("invitation"), F.lit(None).cast("date").alias("day"), one, F.lit(0).cast("long").alias("guests"))
+    chk_rows = chk.select(code, F.lit(False).alias("invitation"), F.to_date("arrived_at").alias("day"), one, F.col("guest_code").isNotNull().cast("long").alias("guests"))
+    store = Store(spark, f"{checkpoint_dir.rstrip('/')}/days")
     run_date = F.to_date(as_timestamp(as_of))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        state = totals.state()
+        state = store.state()
         done = state.positions.get("attendance")
         if done is None or done["batch"] < epoch_id:
-            stored, days = totals.read("days", state), batch.select(F.to_date("date_key").alias("date_key"), "waiting", *COUNTS)
-            days = days if stored is None else stored.unionByName(days)
+            came = _code_counts(batch)
+            codes = Change(came.schema, store.stage("codes", came))
+            came, stored = store.read_parts(came.schema, codes.came), store.read("codes", state)
+            days, before = attendance_changes(stored, came), store.read("days", state)
+            days = days if before is None else days.unionByName(before)
             days = days.groupBy("date_key", "waiting").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS]).where("joined > 0")
-            totals.commit({"days": totals.replaced("days", days, state)}, {"attendance": (done, {"batch": epoch_id})})
-        dated = totals.read("days").withColumn("date_key", F.when(F.col("waiting"), run_date).otherwise(F.col("date_key")))
+            if len(state.parts.get("codes", [])) >= BATCHES_APART:
+                codes = store.replaced("codes", _code_counts(stored.unionByName(came)), state)
+            store.commit({"codes": codes, "days": store.replaced("days", days, state)}, {"attendance": (done, {"batch": epoch_id})})
+        dated = store.read("days").withColumn("date_key", F.when(F.col("waiting"), run_date).otherwise(F.col("date_key")))
         dated.groupBy("date_key").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS[1:]]).write.mode("overwrite").parquet(result_dir)
 
-    return _run(changes, "update", write, checkpoint_dir, trigger, "stream_attendance")
+    return _run(inv_rows.unionByName(chk_rows), "append", write, checkpoint_dir, trigger, "stream_attendance")
 
 
 #: Sheet rows whose marks share one entry of the state, one bit each.

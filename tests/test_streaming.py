@@ -7,9 +7,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from eventlake.plans import gold, silver
 from eventlake.schemas import LANDED_GUEST_RECORD, LANDED_INVITATION_RECORD
+from eventlake.sources.store import Store
 from eventlake.streaming import checkins
 
+from .oracle import spark_rows
+
 T0 = dt.datetime(2026, 3, 5, 12, 0, 0)
 
 
@@ -53,6 +57,24 @@ def test_attendance_counts_can_fall(spark, scratch):
     assert second == {dt.date(2026, 3, 5): (1, 1, 0, 0)}
 
 
+def test_attendance_keeps_added_counts_of_codes(spark, scratch, monkeypatch):
+    """Codes are counted in stored tables, not one by one in the stream's state."""
+    monkeypatch.setattr(checkins, "BATCHES_APART", 2)
+    inv_dir, chk_dir, result, ckpt = (f"{scratch}/{name}" for name in ("inv", "chk", "result", "ckpt"))
+    _land(spark, [], LANDED_INVITATION_RECORD, inv_dir)
+    # Made-up records: known, repeated, unknown and blank codes, with and without arrival day.
+    for n in range(4):
+        codes = ["U1", f"U{n}", "", None, "U9"]
+        _land(spark, [_guest(10 * n + k, n, code, "05/03/2026 11:50:00" if k % 3 else "") for k, code in enumerate(codes)], LANDED_GUEST_RECORD, chk_dir)
+        _land(spark, [(2 * n + k, T0, code, "n", "a", "L") for k, code in enumerate([f"U{3 - n}", "" if n % 2 else "U8"])], LANDED_INVITATION_RECORD, inv_dir)
+        checkins.stream_attendance(spark, inv_dir, chk_dir, "2026-03-10 00:00:00", result, ckpt)
+        landed = silver.silver_invitations(spark.read.parquet(inv_dir), "2026-03-10 00:00:00"), silver.silver_guests(spark.read.parquet(chk_dir), "2026-03-10 00:00:00")
+        assert spark_rows(spark.read.parquet(result)) == spark_rows(gold.fact_attendance(*landed))
+    store = Store(spark, f"{ckpt}/days")
+    assert len(store.state().parts["codes"]) == 2
+    assert store.read("codes").where("code = 'U1' AND NOT invitation").agg({"records": "sum"}).first()[0] == 5
+
+
 def test_dedup_drops_replays_across_batches(spark, scratch):
     landed, out, ckpt = f"{scratch}/landed", f"{scratch}/out", f"{scratch}/ckpt"
     _land(spark, [_guest(1, 0, "U1", "05/03/2026 11:50:00"), _guest(1, 5, "U1", "05/03/2026 11:50:00")], LANDED_GUEST_RECORD, landed)
